@@ -23,7 +23,7 @@ STAMP_PATTERN = r"^[^\[]*\[(\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:\d{2}:\d{2
 STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 # Three-digit status right after the quoted request that follows the timestamp.
-STATUS_PATTERN = r"^[^\[]*\[[^\]]*\][^\"]*\"[^\"]*\" (\d{3})(?![0-9])"
+STATUS_PATTERN = r"^[^\[]*\[[^\]]*\][^\"]*\"[^\"]*\" ([0-9]{3})(?:[^0-9]|$)"
 
 # Text inside the first pair of double quotes: the request line.
 REQUEST_PATTERN = r"^[^\"]*\"([^\"]*)\""

@@ -69,7 +69,8 @@ def position_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     keyed = df.withColumn(b, bucket)
     numbered = keyed.withColumn(local, F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order_by)))
     sizes = keyed.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_pw_n"))
-    earlier = F.sum("_pw_n").over(Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1))
+    by_key = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+    earlier = F.sum("_pw_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*keys, b, F.coalesce(earlier, F.lit(0)).alias(off))
     joined = _null_safe_join(numbered, offsets, [*keys, b])
     return joined.withColumn(name, (F.col(off) + F.col(local)).cast("bigint")).drop(b, local, off)
