@@ -93,7 +93,8 @@ def merge_means(partials: DataFrame, keys: Sequence[str | Column], n: str = "n",
     Each partial is turned back into its exact sum (count times mean, as a decimal),
     so merging in any grouping gives the same result.
     """
-    weighted = (F.col(n).cast("decimal(38,0)") * F.col(mean).cast("decimal(38,10)"))
+    # decimal(10,0) x decimal(27,10) fits 38 digits, so the product keeps all 10 decimals.
+    weighted = (F.col(n).cast("decimal(10,0)") * F.col(mean).cast("decimal(27,10)"))
     merged = partials.groupBy(*_cols(keys)).agg(F.sum(n).alias("_n"), F.sum(weighted).alias("_sum"))
     return merged.select(
         *keys,

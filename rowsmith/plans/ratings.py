@@ -8,6 +8,8 @@ partially before its shuffle, so those keys never gather their raw rows in one t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from rowsmith.sinks.tables import replace_table, store_and_read
 from rowsmith.sinks.text import write_tsv
 from rowsmith.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TOP_MOVIES = 25
 TOP_USERS = 25
 NTH_KS = (0, 1, 3, -3, 1000)
@@ -320,3 +324,32 @@ MEAN_RATING_SQL = """
 SELECT movie_id, count(rating) AS n, CAST(sum(rating) AS DOUBLE) / CAST(count(rating) AS DOUBLE) AS mean_rating
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
 """
+
+
+def import_movie_lines(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load 'movie_id::title::genres' text records as a text-valued collection.
+
+    The separator is the literal two characters '::' with no quoting, so titles keep
+    single colons and commas; fields beyond the third are ignored and a line with
+    fewer than three fields fails the load.  The rows are stored and their number logged.
+    """
+    from rowsmith.sources.text import scan_delimited
+
+    loaded = scan_delimited(spark, path, "::", ["movie_id", "title", "genres"])
+    stored = store_and_read(spark, loaded, out_dir or fresh_dir(spark, "movies_collection"))
+    log.info("loaded movie records: %d", stored.count())
+    return stored
+
+
+def rating_fields_from_lines(spark: SparkSession, path: str) -> DataFrame:
+    """movie_id (field 2, 64-bit) and rating (field 3) from 'user::movie::rating::time' lines."""
+    from rowsmith.sources.text import project_fields, scan_lines
+
+    return project_fields(scan_lines(spark, path), "::", {"movie_id": (2, "bigint"), "rating": (3, "int")})
+
+
+IMPORT_MOVIE_LINES_SQL = """
+SELECT CAST(movie_id AS VARCHAR) AS movie_id, title, coalesce(genres, '') AS genres FROM movies
+"""
+
+PROJECT_RATING_FIELDS_SQL = "SELECT movie_id, rating FROM ratings"
