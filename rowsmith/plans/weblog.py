@@ -42,8 +42,17 @@ def _weblog(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def distinct_lines(weblog: DataFrame, *cols: str | Column) -> DataFrame:
-    """One row per (file_name, line_no) with the given derived columns."""
-    return weblog.select(*KEY, *cols).dropDuplicates(KEY)
+    """One row per (file_name, line_no) with the given columns.
+
+    Repeated rows of a (file_name, line_no) are exact copies, so any aggregate picks
+    the one value; ``max`` keeps this a hash aggregation with partial de-duplication
+    inside each task.  Conditions on the columns belong after this step: there they
+    read the aggregated values instead of being pushed below and re-evaluating the
+    parsing expressions.
+    """
+    selected = weblog.select(*KEY, *cols)
+    values = [c for c in selected.columns if c not in KEY]
+    return selected.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in values]) if values else selected.distinct()
 
 
 def parse_lines(weblog: DataFrame) -> DataFrame:
@@ -55,12 +64,14 @@ def parse_lines(weblog: DataFrame) -> DataFrame:
 
 
 def access_events(weblog: DataFrame, *extra: Column) -> DataFrame:
-    """Valid distinct lines: file_name, line_no, ip, epoch and any extra columns of ``line``."""
+    """Valid distinct lines: file_name, line_no, ip, epoch and any extra columns of ``line``.
+
+    Each line is parsed once; lines are de-duplicated, then the invalid ones dropped.
+    """
     line = F.col("line")
-    ip = logs.client_address(line)
-    epoch = logs.log_epoch_seconds(line)
-    parsed = weblog.select(*KEY, ip.alias("ip"), epoch.alias("epoch"), *extra)
-    return parsed.where((F.col("ip") != "") & F.col("epoch").isNotNull()).dropDuplicates(KEY)
+    parsed = distinct_lines(weblog, logs.client_address(line).alias("ip"),
+                            logs.log_epoch_seconds(line).alias("epoch"), *extra)
+    return parsed.where((F.col("ip") != "") & F.col("epoch").isNotNull())
 
 
 def _events(spark: SparkSession, folder: str, *extra: Column) -> DataFrame:
@@ -74,7 +85,10 @@ def parse_access_log(spark: SparkSession, folder: str, out_dir: str | None = Non
     ('parsed' or 'quarantine'); the parsed part is returned.
     """
     path = out_dir or fresh_dir(spark, "parsed_access_log")
-    rows = parse_lines(_weblog(spark, folder, *KEY, "line")).dropDuplicates(KEY)
+    line = F.col("line")
+    rows = distinct_lines(_weblog(spark, folder, *KEY, "line"), "line",
+                          logs.client_address(line).alias("ip"), logs.log_epoch_seconds(line).alias("epoch"))
+    rows = rows.withColumn("valid", (F.col("ip") != "") & F.col("epoch").isNotNull())
     out = rows.select(
         *KEY,
         F.when(F.col("valid"), F.col("ip")).alias("ip"),
