@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def mark_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
@@ -55,3 +56,21 @@ def extreme_rows(df: DataFrame, keys: Sequence[str], picks: dict[str, Sequence[C
     rows = F.array(*[F.struct(F.lit(label).alias(kind), *[F.col(f"_pick{i}.{p}").alias(p) for p in payload])
                      for i, label in enumerate(picks)])
     return wide.select(*keys, F.inline(rows))
+
+
+def dedupe_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for data whose rows sharing a key are exact copies.
+
+    Variable-width columns (text, binary) join the grouping keys and fixed-width ones
+    are taken with ``max``; both pick the one value of each key, and the plan stays a
+    hash aggregation with partial de-duplication inside each task.  Filters on the
+    aggregated columns go after this step, where they read stored values instead of
+    being pushed below it to re-evaluate the expressions that produced them.
+    """
+    fixed = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+             T.DateType, T.TimestampType, T.TimestampNTZType)
+    by_value = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, fixed)]
+    group = [*keys, *[c for c in df.columns if c not in keys and c not in by_value]]
+    if not by_value:
+        return df.select(*group).distinct()
+    return df.groupBy(*group).agg(*[F.max(c).alias(c) for c in by_value]).select(*df.columns)

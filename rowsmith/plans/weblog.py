@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.functions import logs
-from rowsmith.operators import custom, ranking, sessions, sketches, summaries
+from rowsmith.operators import custom, ranking, records, sessions, sketches, summaries
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.binary import write_sequence_file
 from rowsmith.sinks.text import file_line_counts, read_tsv, split_into_files, write_tsv
@@ -44,15 +44,11 @@ def _weblog(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 def distinct_lines(weblog: DataFrame, *cols: str | Column) -> DataFrame:
     """One row per (file_name, line_no) with the given columns.
 
-    Repeated rows of a (file_name, line_no) are exact copies, so any aggregate picks
-    the one value; ``max`` keeps this a hash aggregation with partial de-duplication
-    inside each task.  Conditions on the columns belong after this step: there they
-    read the aggregated values instead of being pushed below and re-evaluating the
-    parsing expressions.
+    Repeated rows of a (file_name, line_no) are exact copies (a promise of the
+    table), so the columns are de-duplicated with ``records.dedupe_copies``; filters
+    on them belong after this step.
     """
-    selected = weblog.select(*KEY, *cols)
-    values = [c for c in selected.columns if c not in KEY]
-    return selected.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in values]) if values else selected.distinct()
+    return records.dedupe_copies(weblog.select(*KEY, *cols), KEY)
 
 
 def parse_lines(weblog: DataFrame) -> DataFrame:
