@@ -5,11 +5,12 @@ Arrow batches (``mapInPandas``), never row by row.  Functions receive and return
 pandas DataFrames.
 
 * ``flat_map_rows``  any number of rows out per row in.
-* ``reduce_groups``  a function over a whole key group.  With a ``combine`` step,
-  each input batch is reduced first, so a key holding a third of all rows reaches
-  its final group as a handful of partial rows per batch.
+* ``reduce_groups``  a function over a whole key group.  With a ``combine`` step the
+  reduction is a tree (per input partition, then per hash bucket of a key), so a key
+  holding a third of all rows reaches its final group as a bounded number of partials.
 * ``map_reduce``     map, an associative reduce applied any number of times
-  (inside each batch, then per key after the shuffle), and an optional finalize.
+  (over each input partition, then per key after the shuffle), and an optional
+  finalize.
   Input, emitted and output counts are observed metrics of the same run.
 """
 
@@ -30,8 +31,10 @@ log = logging.getLogger(__name__)
 
 _SHIPPED: set[str] = set()
 
-# Partial rows a final-reduce task holds before it reduces them again.
+# Partial rows a task buffers before it combines them again.
 REDUCE_BUFFER_ROWS = 200_000
+# Hash buckets over which the partials of one key are spread before the final step.
+SPREAD_BUCKETS = 256
 
 
 def ship_package(df: DataFrame) -> None:
@@ -59,22 +62,52 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
     return df.mapInPandas(run, schema)
 
 
+def _fold(combine: Callable[[pd.DataFrame], pd.DataFrame], base_rows: int = REDUCE_BUFFER_ROWS):
+    """A partition function that folds all batches of a partition with ``combine``.
+
+    Batches are buffered and combined together with the running result once the
+    buffer holds ``base_rows`` rows or twice the running result, so the work stays
+    linear in the input and memory holds one combined result plus one buffer.
+    """
+    def run(batches):
+        acc: pd.DataFrame | None = None
+        pending: list[pd.DataFrame] = []
+        size = 0
+        for pdf in batches:
+            pending.append(pdf)
+            size += len(pdf)
+            limit = max(base_rows, 2 * (len(acc) if acc is not None else 0))
+            if size >= limit:
+                parts = ([acc] if acc is not None else []) + pending
+                acc = combine(pd.concat(parts, ignore_index=True))
+                pending, size = [], 0
+        if pending:
+            parts = ([acc] if acc is not None else []) + pending
+            acc = combine(pd.concat(parts, ignore_index=True))
+        if acc is not None and len(acc):
+            yield acc.reset_index(drop=True)
+    return run
+
+
 def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                  spread: int = SPREAD_BUCKETS) -> DataFrame:
     """Apply ``fn`` to every key group as one pandas DataFrame.
 
-    ``combine`` (optional) reduces a batch holding many keys to a smaller batch with
+    ``combine`` (optional) reduces a frame holding many keys to a smaller frame with
     the same columns, such that applying ``fn`` afterwards gives the same result.
-    It runs inside each input task before the shuffle; without it a group's rows
-    must fit in one worker's memory.
+    With it the reduction is a tree: each input partition is folded first (no
+    shuffle), then the partials of each key are spread over ``spread`` hash buckets
+    and folded again, and ``fn`` finally sees at most ``spread`` combined partials per
+    key.  Without it a group's rows must fit in one worker's memory.
     """
     ship_package(df)
     source = df
     if combine is not None:
-        def run(batches):
-            for pdf in batches:
-                yield combine(pdf)
-        source = df.mapInPandas(run, df.schema)
+        local = df.mapInPandas(_fold(combine), df.schema)
+        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+        spread_out = local.withColumn("_bucket", bucket).repartition(*keys, "_bucket").drop("_bucket")
+        source = spread_out.mapInPandas(_fold(combine), df.schema)
     return source.groupBy(*keys).applyInPandas(fn, schema)
 
 
@@ -113,9 +146,9 @@ def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
     ``map_fn`` turns a batch of input rows into (key..., value...) pairs with
     ``pair_schema``.  ``reduce_fn`` takes pairs of many keys and returns one row per
     key with the same columns; it must be associative and commutative, because it is
-    applied to each batch's pairs, then again to the partials of each key after a
-    hash shuffle on the keys (a lone value may never see it).  ``finalize`` maps the
-    reduced rows to ``out_schema``.
+    applied to the pairs of each input partition, then again to the partials of each
+    key after a hash shuffle on the keys (a lone value may never see it).
+    ``finalize`` maps the reduced rows to ``out_schema``.
     """
     ship_package(df)
     counts = MapReduceCounts()
@@ -123,15 +156,27 @@ def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
     observed = df.observe(counts.input, F.count(F.lit(1)).alias("rows"))
 
     def map_and_combine(batches):
+        emitted = 0
+        acc: pd.DataFrame | None = None
+        pending: list[pd.DataFrame] = []
+        size = 0
         for pdf in batches:
             pairs = map_fn(pdf)
-            emitted = len(pairs)
-            if emitted == 0:
-                continue
-            partial = reduce_fn(pairs)[pair_cols].reset_index(drop=True)
-            marks = [0] * len(partial)
-            marks[0] = emitted
-            yield partial.assign(_emitted=pd.Series(marks, dtype="int64"))
+            emitted += len(pairs)
+            if len(pairs):
+                pending.append(pairs[pair_cols])
+                size += len(pairs)
+            if size >= max(REDUCE_BUFFER_ROWS, 2 * (len(acc) if acc is not None else 0)):
+                acc = reduce_fn(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))
+                acc, pending, size = acc[pair_cols], [], 0
+        if pending:
+            acc = reduce_fn(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))[pair_cols]
+        if acc is None or len(acc) == 0:
+            return
+        acc = acc.reset_index(drop=True)
+        marks = [0] * len(acc)
+        marks[0] = emitted
+        yield acc.assign(_emitted=pd.Series(marks, dtype="int64"))
 
     partials = observed.mapInPandas(map_and_combine, f"{pair_schema}, _emitted long")
     partials = partials.observe(counts.emitted, F.sum("_emitted").alias("pairs")).drop("_emitted")
