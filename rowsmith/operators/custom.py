@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 import os
 import shutil
+import sys
 import tempfile
 from collections.abc import Callable, Sequence
 
@@ -51,9 +52,23 @@ def ship_package(df: DataFrame) -> None:
     _SHIPPED.add(app)
 
 
+def ship_functions(*fns: Callable | None) -> None:
+    """Send caller functions to workers by value when their module lives outside this
+    package, so a function defined in the caller's own module needs no installation."""
+    from pyspark import cloudpickle
+
+    for fn in fns:
+        name = getattr(fn, "__module__", None)
+        module = sys.modules.get(name) if name else None
+        if module is None or name == "__main__" or name.split(".")[0] == "rowsmith":
+            continue
+        cloudpickle.register_pickle_by_value(module)
+
+
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of rows; it may return any number of rows."""
     ship_package(df)
+    ship_functions(fn)
 
     def run(batches):
         for pdf in batches:
@@ -102,6 +117,7 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame
     key.  Without it a group's rows must fit in one worker's memory.
     """
     ship_package(df)
+    ship_functions(fn, combine)
     source = df
     if combine is not None:
         local = df.mapInPandas(_fold(combine), df.schema)
@@ -151,6 +167,7 @@ def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
     ``finalize`` maps the reduced rows to ``out_schema``.
     """
     ship_package(df)
+    ship_functions(map_fn, reduce_fn, finalize)
     counts = MapReduceCounts()
     pair_cols = _python_type_schema(pair_schema)
     observed = df.observe(counts.input, F.count(F.lit(1)).alias("rows"))
