@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,6 +56,18 @@ def first_rows(df: DataFrame, id_col: str = "_id", n: int = 1, pos_name: str | N
     return sort_limit(df, [F.col(id_col).asc()], n, pos_name)
 
 
+def _filled(col: Column, dtype: T.DataType) -> Column | None:
+    """The column with nulls replaced by a fixed value of its type, or None if the type
+    has no such value here."""
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(col, F.lit(""))
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)):
+        return F.coalesce(col, F.lit(0).cast(dtype))
+    if isinstance(dtype, T.DateType):
+        return F.coalesce(col, F.to_date(F.lit("1970-01-01")))
+    return None
+
+
 def position_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], bucket: Column,
                     name: str = "pos") -> DataFrame:
     """1-based position of each row inside its ``keys`` group in ``order_by`` order.
@@ -63,14 +76,30 @@ def position_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     time order use a negated time bucket).  Rows are numbered inside (keys, bucket)
     pieces by a window, and the sizes of earlier pieces of the same key are added.
     Piece sizes are counted from the input with partial aggregation, and the offset
-    table has one row per piece, so only the window exchange moves full rows.
+    table has one row per piece.  The window and the join use the same columns (each
+    key with nulls filled, plus a null flag, and the bucket), so the join reuses the
+    window's partitioning and only the offset table moves; null keys form one group.
     """
     b, local, off = "_pw_bucket", "_pw_local", "_pw_offset"
-    keyed = df.withColumn(b, bucket)
-    numbered = keyed.withColumn(local, F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order_by)))
-    sizes = keyed.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_pw_n"))
-    by_key = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+    helpers: dict[str, Column] = {}
+    fallback = False
+    for i, k in enumerate(keys):
+        filled = _filled(F.col(k), df.schema[k].dataType)
+        if filled is None:
+            fallback = True
+            break
+        helpers[f"_pw_k{i}"] = filled
+        helpers[f"_pw_n{i}"] = F.col(k).isNull()
+    part = list(keys) if fallback else list(helpers)
+    keyed = df.withColumns({} if fallback else helpers).withColumn(b, bucket)
+    numbered = keyed.withColumn(local, F.row_number().over(Window.partitionBy(*part, b).orderBy(*order_by)))
+    sizes = keyed.groupBy(*part, b).agg(F.count(F.lit(1)).alias("_pw_n"))
+    by_key = Window.partitionBy(*part).orderBy(b) if part else Window.orderBy(b)
     earlier = F.sum("_pw_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*keys, b, F.coalesce(earlier, F.lit(0)).alias(off))
-    joined = _null_safe_join(numbered, offsets, [*keys, b])
-    return joined.withColumn(name, (F.col(off) + F.col(local)).cast("bigint")).drop(b, local, off)
+    offsets = sizes.select(*part, b, F.coalesce(earlier, F.lit(0)).alias(off))
+    if fallback:
+        joined = _null_safe_join(numbered, offsets, [*part, b])
+    else:
+        joined = numbered.join(offsets, [*part, b])
+    extra = [] if fallback else list(helpers)
+    return joined.withColumn(name, (F.col(off) + F.col(local)).cast("bigint")).drop(b, local, off, *extra)
