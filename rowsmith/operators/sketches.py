@@ -2,7 +2,9 @@
 
 ``distinct_per_group`` keeps a HyperLogLog++ sketch per group (a few kilobytes each,
 merged across tasks), then recounts exactly the groups whose estimate is small, where
-a sketch's absolute error would matter; those groups are few rows by definition.
+a sketch's absolute error would matter; only those groups' rows reach the exact
+count (a semi-join on the list of small groups, whose strategy the planner picks
+from its measured size).
 
 ``heavy_hitters`` finds values holding at least a given share of rows.  The count per
 value is aggregated partially inside each task, so the shuffle carries one row per
@@ -27,7 +29,7 @@ def distinct_per_group(df: DataFrame, keys: Sequence[str], value: str, name: str
     """Estimated distinct non-null ``value`` per group; exact for small groups."""
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(F.broadcast(small), list(keys), "left_semi")
+    exact = (df.join(small, list(keys), "left_semi")
              .groupBy(*keys).agg(F.count_distinct(value).alias("_exact")))
     merged = est.join(exact, list(keys), "left")
     return merged.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(name))
