@@ -21,6 +21,7 @@ from rowsmith.functions import logs
 from rowsmith.operators import custom, ranking, records, sessions, sketches, summaries
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.binary import write_sequence_file
+from rowsmith.sinks.tables import store_and_read
 from rowsmith.sinks.text import file_line_counts, read_tsv, split_into_files, write_tsv
 from rowsmith.sources.binary import read_sequence_file
 from rowsmith.sources.tables import read_table
@@ -154,7 +155,10 @@ def ip_events_newest_first(spark: SparkSession, folder: str, out_dir: str | None
     """Every valid event grouped by address, newest first, written as text ordered by
     address descending then position; the written rows are returned."""
     path = out_dir or fresh_dir(spark, "ip_events_newest_first")
-    ranked = events_newest_first(_events(spark, folder))
+    # The positions plan reads its input twice (rows and piece sizes): store the parsed,
+    # de-duplicated events once so that neither branch re-parses the raw lines.
+    events = store_and_read(spark, _events(spark, folder), f"{path}-events")
+    ranked = events_newest_first(events)
     write_tsv(ranked, path, order_by=[F.col("ip").desc(), F.col("pos").asc()])
     return read_tsv(spark, path, NEWEST_FIRST_SCHEMA)
 
