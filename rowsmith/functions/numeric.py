@@ -25,16 +25,6 @@ def exact_mean(col: Column) -> Column:
     return F.try_divide(exact_sum(col).cast("double"), F.count(col).cast("double"))
 
 
-def integer_moments(col: Column, prefix: str) -> list[Column]:
-    """Count, sum and sum of squares of an integer column, as bigint aggregates."""
-    value = col.cast("bigint")
-    return [
-        F.count(value).alias(f"{prefix}_n"),
-        F.sum(value).alias(f"{prefix}_s1"),
-        F.sum(value * value).alias(f"{prefix}_s2"),
-    ]
-
-
 def stddev_from_moments(n: Column, s1: Column, s2: Column) -> Column:
     """Sample standard deviation from exact moments; 0.0 for a single value.
 

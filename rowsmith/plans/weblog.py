@@ -52,14 +52,6 @@ def distinct_lines(weblog: DataFrame, *cols: str | Column) -> DataFrame:
     return records.dedupe_copies(weblog.select(*KEY, *cols), KEY)
 
 
-def parse_lines(weblog: DataFrame) -> DataFrame:
-    """Every row with its address, epoch seconds of its timestamp, and a validity flag."""
-    ip = logs.client_address(F.col("line"))
-    epoch = logs.log_epoch_seconds(F.col("line"))
-    return weblog.select(*KEY, "line", ip.alias("ip"), epoch.alias("epoch")).withColumn(
-        "valid", (F.col("ip") != "") & F.col("epoch").isNotNull())
-
-
 def access_events(weblog: DataFrame, *extra: Column) -> DataFrame:
     """Valid distinct lines: file_name, line_no, ip, epoch and any extra columns of ``line``.
 

@@ -8,7 +8,6 @@ session runs in local mode and nothing was configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,21 +59,3 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the work root, unique per call."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python-side file tools can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_fs(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)

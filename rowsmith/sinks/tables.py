@@ -42,10 +42,6 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> s
     return version
 
 
-def read_named(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def cluster_table(df: DataFrame, path: str, keys: Sequence[str], n_files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``keys``.
 

@@ -137,3 +137,12 @@ def test_gap_sessions_across_buckets(spark):
                                "ip string, t long")
     got = sorted(rows_of_spark(sessions.gap_sessions(df, ["ip"], "t", 1800, bucket_seconds=1000)))
     assert got == [("a", 1, 0, 2800, 3), ("a", 2, 4601, 4602, 2), ("b", 1, 7, 7, 1)]
+
+
+def test_quarantine_holds_the_unparsed_lines(spark, sf_small, duck, tmp_path):
+    path = str(tmp_path / "parsed")
+    parsed = W.parse_access_log(spark, sf_small, path)
+    bad = W.quarantined_lines(spark, path)
+    total = duck.execute("SELECT count(DISTINCT (file_name, line_no)) FROM weblog").fetchall()[0][0]
+    assert parsed.count() + bad.count() == total
+    assert bad.count() > 0 and bad.where("line IS NULL").count() == 0
