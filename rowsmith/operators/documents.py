@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowsmith.operators.records import replace_by_key
@@ -72,13 +72,15 @@ def insert(df: DataFrame, new: DataFrame, id_col: str = "_id") -> tuple[DataFram
     return grown, batch.agg(F.count(F.lit(1)).alias("inserted"))
 
 
-def update_first(df: DataFrame, where: Column, values: Mapping[str, Column], id_col: str = "_id"
-                 ) -> tuple[DataFrame, DataFrame]:
+def update_first(df: DataFrame, where: Column, values: Mapping[str, Column], id_col: str = "_id",
+                 observation: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Set or add fields on the first matching document (smallest id).
 
     Returns (collection, counts) where counts has ``matched`` (0 or 1) and
     ``modified`` (1 when a value actually changed).  The chosen id is found by an
-    aggregate and joined back as a one-row broadcast side.
+    aggregate and joined back as a one-row broadcast side.  With ``observation`` the
+    same counts are also collected while the collection itself is computed, so a job
+    that stores the collection needs no second pass to report them.
     """
     for name in values:
         if name not in df.columns:
@@ -90,6 +92,9 @@ def update_first(df: DataFrame, where: Column, values: Mapping[str, Column], id_
     for name, value in values.items():
         changed = changed | ~F.col(name).eqNullSafe(value)
     marked = marked.withColumn("_changed", F.col("_hit") & changed)
+    if observation is not None:
+        marked = marked.observe(observation, F.count_if("_hit").alias("matched"),
+                                F.count_if("_changed").alias("modified"))
     updated = marked.select(*[F.when(F.col("_hit"), values[c]).otherwise(F.col(c)).alias(c) if c in values
                               else F.col(c) for c in df.columns])
     counts = marked.agg(F.count_if("_hit").alias("matched"), F.count_if("_changed").alias("modified"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import normalized_email
@@ -76,22 +76,27 @@ def union_game_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_master_games(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Delete games whose game_master flag is 1; write the rest and log the removed count."""
-    kept, removed = documents.remove(_games(spark, folder), F.col("game_master") == 1)
+    """Delete games whose game_master flag is 1; write the rest and log the removed count,
+    observed while the collection is written."""
+    removed = Observation("removed_games")
+    hit = F.col("game_master") == 1
+    games = _games(spark, folder).observe(removed, F.count_if(documents.matches(hit)).alias("removed"))
+    kept, _ = documents.remove(games, hit)
     stored = store_and_read(spark, kept, out_dir or fresh_dir(spark, "games_without_masters"))
-    log.info("removed games: %d", removed.first()["removed"])
+    log.info("removed games: %d", removed.get["removed"])
     return stored
 
 
 def update_first_contact(spark: SparkSession, folder: str, state: str = UPDATE_STATE,
                          out_dir: str | None = None) -> DataFrame:
-    """Rename the company of the first contact in a state and flag it; log matched and
-    modified counts; write the collection to a new folder and return it."""
+    """Rename the company of the first contact in a state and flag it; write the collection
+    to a new folder and log the matched and modified counts observed during the write."""
     values = {"company_name": F.lit("Renamed Co"), "flagged": F.lit(1).cast("int")}
-    updated, counts = documents.update_first(_contacts(spark, folder), F.col("state") == state, values)
+    counts = Observation("contact_update")
+    updated, _ = documents.update_first(_contacts(spark, folder), F.col("state") == state, values,
+                                        observation=counts)
     stored = store_and_read(spark, updated, out_dir or fresh_dir(spark, "contacts_updated"))
-    c = counts.first()
-    log.info("update matched %d, modified %d", c["matched"], c["modified"])
+    log.info("update matched %d, modified %d", counts.get["matched"], counts.get["modified"])
     return stored.select(*CONTACT_COLUMNS, "flagged")
 
 
@@ -99,14 +104,17 @@ def insert_contacts_batch(spark: SparkSession, folder: str, batch: DataFrame, ou
                           ) -> DataFrame:
     """Append a batch of contact documents (new fields allowed, ids generated when
     missing); write the grown collection and log the number inserted."""
-    grown, inserted = documents.insert(_contacts(spark, folder), batch)
+    inserted = Observation("inserted_contacts")
+    batch = batch.observe(inserted, F.count(F.lit(1)).alias("inserted"))
+    grown, _ = documents.insert(_contacts(spark, folder), batch)
     stored = store_and_read(spark, grown, out_dir or fresh_dir(spark, "contacts_grown"))
-    log.info("inserted contacts: %d", inserted.first()["inserted"])
+    log.info("inserted contacts: %d", inserted.get["inserted"])
     return stored
 
 
 def save_games_batch(spark: SparkSession, folder: str, docs: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Save whole game documents by id (replace or insert); log replaced and inserted counts."""
+    """Save whole game documents by id (replace or insert); log replaced and inserted
+    counts, taken from the batch against the stored ids."""
     saved, counts = documents.save(_games(spark, folder), docs)
     stored = store_and_read(spark, saved, out_dir or fresh_dir(spark, "games_saved"))
     c = counts.first()

@@ -95,3 +95,13 @@ def test_fixed_width_small_case(spark):
     records, quarantine = fixed_width_records(files, 3)
     assert sorted(rows_of_spark(records.groupBy("record").count())) == [("abc", 2), ("def", 1)]
     assert rows_of_spark(quarantine) == [("bad", 8)]
+
+
+def test_update_counts_observed_during_write(spark):
+    from pyspark.sql import Observation
+    df = spark.createDataFrame([("2", "NJ", "X"), ("1", "NJ", "Y")], "_id string, state string, company_name string")
+    obs = Observation("update")
+    values = {"company_name": F.lit("Renamed Co"), "flagged": F.lit(1).cast("int")}
+    updated, _ = D.update_first(df, F.col("state") == "NJ", values, observation=obs)
+    updated.write.format("noop").mode("overwrite").save()
+    assert obs.get == {"matched": 1, "modified": 1}
