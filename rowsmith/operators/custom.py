@@ -118,13 +118,16 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame
     """
     ship_package(df)
     ship_functions(fn, combine)
+    # Python steps cost far more per row than their shuffle bytes suggest, so they keep
+    # the session's shuffle parallelism instead of being coalesced into a few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = df
     if combine is not None:
         local = df.mapInPandas(_fold(combine), df.schema)
         bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-        spread_out = local.withColumn("_bucket", bucket).repartition(*keys, "_bucket").drop("_bucket")
+        spread_out = local.withColumn("_bucket", bucket).repartition(parts, *keys, "_bucket").drop("_bucket")
         source = spread_out.mapInPandas(_fold(combine), df.schema)
-    return source.groupBy(*keys).applyInPandas(fn, schema)
+    return source.repartition(parts, *keys).groupBy(*keys).applyInPandas(fn, schema)
 
 
 class MapReduceCounts:
@@ -212,6 +215,7 @@ def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
         reduced = reduce_fn(pd.concat(held, ignore_index=True))[pair_cols].reset_index(drop=True)
         yield finalize(reduced) if finalize is not None else reduced
 
-    result = partials.repartition(*keys).mapInPandas(final_reduce, out_schema or pair_schema)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    result = partials.repartition(parts, *keys).mapInPandas(final_reduce, out_schema or pair_schema)
     result = result.observe(counts.output, F.count(F.lit(1)).alias("rows"))
     return result, counts
