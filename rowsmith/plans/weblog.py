@@ -243,10 +243,16 @@ def line_length_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.count_by(lengths, ["length"], "lines")
 
 
-def distinct_ips_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct addresses per UTC day (within 1% typical error; exact when small)."""
+def distinct_ips_per_day(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct addresses per UTC day (within 1% typical error; exact when small).
+
+    The sketch pass and the exact recount of small days both read the parsed (day, ip)
+    events, which are stored once so that the raw lines are parsed once.
+    """
+    path = out_dir or fresh_dir(spark, "distinct_ips_per_day")
     events = _events(spark, folder).select("ip", logs.utc_day(F.col("epoch")).alias("day"))
-    return sketches.distinct_per_group(events, ["day"], "ip", "ips")
+    stored = store_and_read(spark, events, f"{path}-events")
+    return sketches.distinct_per_group(stored, ["day"], "ip", "ips")
 
 
 def heavy_hitter_ips(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
