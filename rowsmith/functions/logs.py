@@ -20,7 +20,6 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # Timestamp right after the first '[': dd/Mon/yyyy:HH:mm:ss, one space, a signed hhmm offset.
 STAMP_PATTERN = r"^[^\[]*\[(\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})"
-STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 # Three-digit status right after the quoted request that follows the timestamp.
 STATUS_PATTERN = r"^[^\[]*\[[^\]]*\][^\"]*\"[^\"]*\" ([0-9]{3})(?:[^0-9]|$)"
@@ -34,16 +33,37 @@ def client_address(line: Column) -> Column:
     return F.substring_index(line, " ", 1)
 
 
+def log_stamp(line: Column) -> Column:
+    """The bracketed timestamp text ``dd/Mon/yyyy:HH:mm:ss +hhmm``, or '' when absent."""
+    return F.regexp_extract(line, STAMP_PATTERN, 1)
+
+
+def stamp_epoch_seconds(stamp: Column) -> Column:
+    """Epoch seconds of a timestamp text from ``log_stamp`` (local time minus its offset).
+
+    Null for '' and for dates or times that do not exist (31/Nov, hour 24, second 60).
+    The text has fixed positions, so its parts are cut by position and the instant is
+    built with an explicit ``+hh:mm`` zone: the result does not depend on the session's
+    time zone or default timestamp type.
+    """
+    def part(pos: int, n: int) -> Column:
+        return F.substring(stamp, pos, n).try_cast("int")
+
+    month = ((F.instr(F.lit("".join(MONTHS)), F.substring(stamp, 4, 3)) + 2) / 3).cast("int")
+    off_h, off_m = part(23, 2), part(25, 2)
+    zone = F.concat(F.substring(stamp, 22, 3), F.lit(":"), F.substring(stamp, 25, 2))
+    ok = (stamp != "") & (part(19, 2) < 60) & (off_m < 60) & ((off_h < 18) | ((off_h == 18) & (off_m == 0)))
+    ts = F.try_make_timestamp_ltz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2), zone)
+    return F.when(ok, F.unix_seconds(ts))
+
+
 def log_epoch_seconds(line: Column) -> Column:
-    """Epoch seconds of the bracketed timestamp (local time minus its offset).
+    """Epoch seconds of a log line's bracketed timestamp; null when it does not parse.
 
-    Null when the text after the first '[' is not a complete timestamp with an
-    offset, the month is not an English abbreviation written Mon, or the date or
-    time does not exist (31/Nov, hour 24).
+    In a projection with other columns prefer ``log_stamp`` in one select and
+    ``stamp_epoch_seconds`` in the next, so the pattern is matched once per line.
     """
-    stamp = F.regexp_extract(line, STAMP_PATTERN, 1)
-    parsed = F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT))
-    return F.when(stamp != "", F.unix_seconds(parsed))
+    return stamp_epoch_seconds(log_stamp(line))
 
 
 def status_code(line: Column) -> Column:

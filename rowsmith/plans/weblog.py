@@ -52,14 +52,24 @@ def distinct_lines(weblog: DataFrame, *cols: str | Column) -> DataFrame:
     return records.dedupe_copies(weblog.select(*KEY, *cols), KEY)
 
 
+def parsed_lines(weblog: DataFrame, *extra: Column) -> DataFrame:
+    """Every row with its address and the epoch seconds of its timestamp (null when the
+    timestamp does not parse), plus extra columns computed from ``line``.
+
+    The timestamp text is matched in one projection and converted in the next, so
+    the pattern runs once per line.
+    """
+    line = F.col("line")
+    stamped = weblog.select(*KEY, "line", logs.client_address(line).alias("ip"), logs.log_stamp(line).alias("_stamp"))
+    return stamped.select(*KEY, "ip", logs.stamp_epoch_seconds(F.col("_stamp")).alias("epoch"), *extra)
+
+
 def access_events(weblog: DataFrame, *extra: Column) -> DataFrame:
     """Valid distinct lines: file_name, line_no, ip, epoch and any extra columns of ``line``.
 
     Each line is parsed once; lines are de-duplicated, then the invalid ones dropped.
     """
-    line = F.col("line")
-    parsed = distinct_lines(weblog, logs.client_address(line).alias("ip"),
-                            logs.log_epoch_seconds(line).alias("epoch"), *extra)
+    parsed = records.dedupe_copies(parsed_lines(weblog, *extra), KEY)
     return parsed.where((F.col("ip") != "") & F.col("epoch").isNotNull())
 
 
@@ -74,9 +84,7 @@ def parse_access_log(spark: SparkSession, folder: str, out_dir: str | None = Non
     ('parsed' or 'quarantine'); the parsed part is returned.
     """
     path = out_dir or fresh_dir(spark, "parsed_access_log")
-    line = F.col("line")
-    rows = distinct_lines(_weblog(spark, folder, *KEY, "line"), "line",
-                          logs.client_address(line).alias("ip"), logs.log_epoch_seconds(line).alias("epoch"))
+    rows = records.dedupe_copies(parsed_lines(_weblog(spark, folder, *KEY, "line"), "line"), KEY)
     rows = rows.withColumn("valid", (F.col("ip") != "") & F.col("epoch").isNotNull())
     out = rows.select(
         *KEY,

@@ -63,10 +63,7 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 def stream_events(spark: SparkSession, source: str, files: str) -> DataFrame:
     """Valid, de-duplicated access events from a stream of weblog files."""
-    lines = stream_table(spark, source, files)
-    line = F.col("line")
-    parsed = lines.select("file_name", "line_no", logs.client_address(line).alias("ip"),
-                          logs.log_epoch_seconds(line).alias("epoch"))
+    parsed = weblog_jobs.parsed_lines(stream_table(spark, source, files))
     valid = parsed.where((F.col("ip") != "") & F.col("epoch").isNotNull())
     return valid.dropDuplicates(["file_name", "line_no"])
 

@@ -66,4 +66,4 @@ def test_line_checks_are_not_repeated_in_filters(spark, sf_small):
 def test_log_lines_are_parsed_once(spark, sf_small):
     lines = spark.read.parquet(f"{sf_small}/weblog.parquet")
     plan = _optimized(weblog.access_events(lines))
-    assert plan.count("try_to_timestamp") == 1
+    assert plan.count("Jan|Feb") == 1

@@ -146,3 +146,29 @@ def test_quarantine_holds_the_unparsed_lines(spark, sf_small, duck, tmp_path):
     total = duck.execute("SELECT count(DISTINCT (file_name, line_no)) FROM weblog").fetchall()[0][0]
     assert parsed.count() + bad.count() == total
     assert bad.count() > 0 and bad.where("line IS NULL").count() == 0
+
+
+def test_parse_ignores_session_zone_and_timestamp_type(spark, hand_log):
+    expected = sorted(rows_of_spark(W.access_events(hand_log).select("line_no", "epoch")))
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    old_type = spark.conf.get("spark.sql.timestampType", "TIMESTAMP_LTZ")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
+    try:
+        got = sorted(rows_of_spark(W.access_events(hand_log).select("line_no", "epoch")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+        spark.conf.set("spark.sql.timestampType", old_type)
+    assert got == expected
+
+
+def test_odd_offsets_and_seconds(spark):
+    # made-up lines with edge values: second 60, offset beyond 18 hours, offset 18:00 exactly
+    rows = [("f", 1, '1.1.1.1 - - [01/Mar/2020:10:00:60 +0000] "GET / HTTP/1.1" 200 1'),
+            ("f", 2, '1.1.1.1 - - [01/Mar/2020:10:00:00 +1900] "GET / HTTP/1.1" 200 1'),
+            ("f", 3, '1.1.1.1 - - [01/Mar/2020:10:00:00 +1800] "GET / HTTP/1.1" 200 1'),
+            ("f", 4, '1.1.1.1 - - [29/Feb/2021:10:00:00 +0000] "GET / HTTP/1.1" 200 1'),
+            ("f", 5, '1.1.1.1 - - [29/Feb/2020:24:00:00 +0000] "GET / HTTP/1.1" 200 1')]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r["line_no"]: r["epoch"] for r in W.access_events(df).collect()}
+    assert got == {3: 1583056800 - 18 * 3600}
