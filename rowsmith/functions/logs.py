@@ -41,20 +41,28 @@ def log_stamp(line: Column) -> Column:
 def stamp_epoch_seconds(stamp: Column) -> Column:
     """Epoch seconds of a timestamp text from ``log_stamp`` (local time minus its offset).
 
-    Null for '' and for dates or times that do not exist (31/Nov, hour 24, second 60).
-    The text has fixed positions, so its parts are cut by position and the instant is
-    built with an explicit ``+hh:mm`` zone: the result does not depend on the session's
-    time zone or default timestamp type.
+    Null for '' and for dates or times that do not exist (31/Nov, 29/Feb of a common
+    year, hour 24, second 60, year 0) or offsets beyond 18 hours.  The text has fixed
+    positions, so its parts are cut by position and the instant is plain integer
+    arithmetic (days since the epoch from the first of the month, plus the day, the
+    time of day, minus the offset): no per-row parser, and no dependence on the
+    session's time zone or default timestamp type.
     """
     def part(pos: int, n: int) -> Column:
         return F.substring(stamp, pos, n).try_cast("int")
 
-    month = ((F.instr(F.lit("".join(MONTHS)), F.substring(stamp, 4, 3)) + 2) / 3).cast("int")
+    year, day = part(8, 4), part(1, 2)
+    hour, minute, second = part(13, 2), part(16, 2), part(19, 2)
     off_h, off_m = part(23, 2), part(25, 2)
-    zone = F.concat(F.substring(stamp, 22, 3), F.lit(":"), F.substring(stamp, 25, 2))
-    ok = (stamp != "") & (part(19, 2) < 60) & (off_m < 60) & ((off_h < 18) | ((off_h == 18) & (off_m == 0)))
-    ts = F.try_make_timestamp_ltz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2), zone)
-    return F.when(ok, F.unix_seconds(ts))
+    month = ((F.instr(F.lit("".join(MONTHS)), F.substring(stamp, 4, 3)) + 2) / 3).cast("int")
+    first = F.make_date(year, month, F.lit(1))
+    ok = ((stamp != "") & (year >= 1) & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+          & (hour < 24) & (minute < 60) & (second < 60)
+          & (off_m < 60) & ((off_h < 18) | ((off_h == 18) & (off_m == 0))))
+    sign = F.when(F.substring(stamp, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    days = F.unix_date(first).cast("long") + day - 1
+    seconds = days * 86400 + hour * 3600 + minute * 60 + second - sign * (off_h * 3600 + off_m * 60)
+    return F.when(ok, seconds.cast("long"))
 
 
 def log_epoch_seconds(line: Column) -> Column:
