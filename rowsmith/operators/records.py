@@ -20,6 +20,13 @@ def mark_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Co
     return df.withColumn(flag, F.row_number().over(w) == 1)
 
 
+def enforce_unique(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Keep the first row per key in ``order_by`` order; return (kept, rejected)."""
+    flagged = mark_first_per_key(df, keys, order_by, "_kept")
+    return flagged.where("_kept").drop("_kept"), flagged.where(~F.col("_kept")).drop("_kept")
+
+
 def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
            priority: Sequence[Column]) -> DataFrame:
     """Merge ``updates`` into ``current`` by key: one row per key, the first by ``priority``.

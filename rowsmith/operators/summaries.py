@@ -101,3 +101,11 @@ def merge_means(partials: DataFrame, keys: Sequence[str | Column], n: str = "n",
         F.col("_n").cast("bigint").alias(out_n),
         F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")).alias(out_mean),
     )
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates; a column missing from a frame is null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -16,6 +16,7 @@ from rowsmith.functions.text import normalized_email
 from rowsmith.operators import documents, ranking, summaries
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.tables import copy_table, store_and_read
+from rowsmith.sources.documents import scan_documents, write_documents
 from rowsmith.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def union_game_slices(spark: SparkSession, folder: str) -> DataFrame:
     games = _games(spark, folder)
     first = documents.find(games, F.col("genre") == GENRE).withColumn("slice", F.lit(1))
     second = documents.find(games, F.col("rating") >= SLICE_MIN_RATING).withColumn("slice", F.lit(2))
-    return first.unionByName(second)
+    return summaries.union_all([first, second])
 
 
 def remove_master_games(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -129,8 +130,8 @@ def read_game_documents_json(spark: SparkSession, folder: str, out_dir: str | No
     from a document come back null.
     """
     path = out_dir or fresh_dir(spark, "games_json")
-    _games(spark, folder).write.mode("errorifexists").json(path)
-    docs = spark.read.json(path)
+    write_documents(_games(spark, folder), path)
+    docs = scan_documents(spark, path)
     present = set(docs.columns)
     return docs.select(*[(F.col(c) if c in present else F.lit(None)).cast("bigint" if c in (
         "rating", "game_master", "speed_demon") else "string").alias(c) for c in GAME_COLUMNS])

@@ -67,3 +67,10 @@ def rows_by_file(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
     return df.groupBy("file", "bytes").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def dataset_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Files, bytes and rows of a stored Parquet table, as one row (non-empty files only)."""
+    per_file = rows_by_file(spark, path)
+    return per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"),
+                        F.sum("rows").alias("rows"))

@@ -61,3 +61,31 @@ def key_value(lines: DataFrame, sep: str = "\t", column: str = "line") -> DataFr
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headerless comma records with typed positions; no quoting; a bad value fails the job."""
     return spark.read.csv(path, schema=schema, quote="", mode="FAILFAST")
+
+
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Many headed CSV files loaded as one table, column types inferred from the values.
+
+    Inference reads the data once more before the load; prefer ``scan_csv_typed`` when
+    the layout is known.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True)
+
+
+def scan_small_files(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Lines of a folder of many small text files, with the file each line came from.
+
+    Spark packs small files into shared read tasks: each file is charged
+    ``spark.sql.files.openCostInBytes`` on top of its size and files are grouped up to
+    ``spark.sql.files.maxPartitionBytes`` per task.  For thousands of tiny files set a
+    small open cost on the session (see ``plans.prices.mean_high_from_text_files``).
+    """
+    return spark.read.text(path).select(F.col("value").alias(column),
+                                        F.col("_metadata.file_path").alias("file_path"))
+
+
+def filter_lines(lines: DataFrame, pattern: str, invert: bool = False, column: str = "line") -> DataFrame:
+    """Lines matching a Java regular expression, or with ``invert`` those that do not
+    (a null line matches nothing and is kept by the inverted filter)."""
+    hit = F.coalesce(F.col(column).rlike(pattern), F.lit(False))
+    return lines.where(~hit if invert else hit)

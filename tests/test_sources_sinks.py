@@ -111,3 +111,46 @@ def test_replace_table_switches_name(spark, tmp_path):
     ST.replace_table(spark, spark.range(5).withColumnRenamed("id", "b"), root, "swap_me")
     table = spark.table("swap_me")
     assert table.columns == ["b"] and table.count() == 5
+
+
+def test_filter_lines_and_inverse(spark):
+    lines = spark.createDataFrame([('a "GET /" 404 1',), ('b "GET /" 200 1',), (None,)], "line string")
+    assert TX.filter_lines(lines, '" 404 ').count() == 1
+    assert TX.filter_lines(lines, '" 404 ', invert=True).count() == 2
+
+
+def test_scan_access_log_reads_files(spark, tmp_path):
+    # made-up log lines for the test
+    path = _write(tmp_path, "access.log", ['10.0.0.1 - - [01/Mar/2020:23:30:00 -0400] "GET / HTTP/1.1" 200 1',
+                                           'broken line', ''])
+    from rowsmith.sources.logs import scan_access_log
+    rows = scan_access_log(spark, path).collect()
+    assert [(r["ip"], str(r["ts"])) for r in rows] == [("10.0.0.1", "2020-03-02 03:30:00")]
+
+
+def test_documents_round_trip_with_absent_fields(spark, tmp_path):
+    from rowsmith.sources.documents import scan_documents, write_documents
+    df = spark.createDataFrame([("a", 1, None), ("b", None, 2)], "_id string, x long, y long")
+    path = str(tmp_path / "docs")
+    write_documents(df, path)
+    assert all('"y"' not in line for line in [r[0] for r in spark.read.text(path).collect()] if '"a"' in line)
+    assert sorted(rows_of_spark(scan_documents(spark, path).select("_id", "x", "y")), key=str) == \
+        sorted(rows_of_spark(df), key=str)
+
+
+def test_enforce_unique_and_stats(spark, tmp_path):
+    from rowsmith.operators.records import enforce_unique
+    df = spark.createDataFrame([("k", 2), ("k", 1), ("j", 5)], "k string, v long")
+    kept, rejected = enforce_unique(df, ["k"], [F.col("v").asc()])
+    assert sorted(rows_of_spark(kept)) == [("j", 5), ("k", 1)] and rows_of_spark(rejected) == [("k", 2)]
+    path = str(tmp_path / "t")
+    df.repartition(2).write.parquet(path)
+    stats = ST.dataset_stats(spark, path).collect()[0]
+    assert stats["rows"] == 3 and stats["files"] >= 1
+
+
+def test_union_all_keeps_duplicates(spark):
+    from rowsmith.operators.summaries import union_all
+    a = spark.createDataFrame([(1, "x")], "id long, s string")
+    b = spark.createDataFrame([(1,)], "id long")
+    assert sorted(rows_of_spark(union_all([a, b, a])), key=str) == sorted([(1, "x"), (1, None), (1, "x")], key=str)
