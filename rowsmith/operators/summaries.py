@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from rowsmith.functions.numeric import exact_mean, exact_sum
 
 
-def _cols(keys: Sequence[str | Column]) -> list[str | Column]:
-    return list(keys)
-
-
 def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
     """Number of rows, as a one-row DataFrame."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -26,7 +22,7 @@ def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "count") -> DataFrame:
     """Rows per key; null keys form one group."""
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def mean_by(df: DataFrame, keys: Sequence[str | Column], value: str, name: str = "mean",
@@ -35,7 +31,7 @@ def mean_by(df: DataFrame, keys: Sequence[str | Column], value: str, name: str =
     aggs = [exact_mean(F.col(value)).alias(name)]
     if count_name:
         aggs.append(F.count(value).alias(count_name))
-    return df.groupBy(*_cols(keys)).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def mean_overall(df: DataFrame, value: str, name: str = "mean", count_name: str = "n") -> DataFrame:
@@ -45,7 +41,7 @@ def mean_overall(df: DataFrame, value: str, name: str = "mean", count_name: str
 
 def sum_count_by(df: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:
     """Mergeable partials per key: ``total`` (exact sum of non-null values) and ``n``."""
-    return df.groupBy(*_cols(keys)).agg(exact_sum(F.col(value)).alias("total"), F.count(value).alias("n"))
+    return df.groupBy(*keys).agg(exact_sum(F.col(value)).alias("total"), F.count(value).alias("n"))
 
 
 def mean_from_sums(partials: DataFrame, keys: Sequence[str | Column], total: str = "total", n: str = "n",
@@ -54,9 +50,9 @@ def mean_from_sums(partials: DataFrame, keys: Sequence[str | Column], total: str
 
     ``total`` must be an exact decimal so that the merge order cannot change the result.
     """
-    merged = partials.groupBy(*_cols(keys)).agg(F.sum(total).alias(total), F.sum(n).alias(n))
+    merged = partials.groupBy(*keys).agg(F.sum(total).alias(total), F.sum(n).alias(n))
     return merged.select(
-        *[c if isinstance(c, str) else c for c in keys],
+        *keys,
         merged[total].cast("double").alias(total),
         merged[n].cast("bigint").alias(n),
         F.try_divide(merged[total].cast("double"), merged[n].cast("double")).alias(name),
@@ -95,7 +91,7 @@ def merge_means(partials: DataFrame, keys: Sequence[str | Column], n: str = "n",
     """
     # decimal(10,0) x decimal(27,10) fits 38 digits, so the product keeps all 10 decimals.
     weighted = (F.col(n).cast("decimal(10,0)") * F.col(mean).cast("decimal(27,10)"))
-    merged = partials.groupBy(*_cols(keys)).agg(F.sum(n).alias("_n"), F.sum(weighted).alias("_sum"))
+    merged = partials.groupBy(*keys).agg(F.sum(n).alias("_n"), F.sum(weighted).alias("_sum"))
     return merged.select(
         *keys,
         F.col("_n").cast("bigint").alias(out_n),
