@@ -154,3 +154,30 @@ def test_union_all_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "id long, s string")
     b = spark.createDataFrame([(1,)], "id long")
     assert sorted(rows_of_spark(union_all([a, b, a])), key=str) == sorted([(1, "x"), (1, None), (1, "x")], key=str)
+
+
+def test_sequence_file_header_is_block_compressed(spark, tmp_path):
+    from rowsmith.sinks.binary import write_sequence_file
+    pairs = spark.createDataFrame([(100 + i, f"line {i}") for i in range(50)], "key int, value string")
+    path = str(tmp_path / "seq")
+    write_sequence_file(pairs, path)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    header = open(os.path.join(path, parts[0]), "rb").read(200)
+    assert header.startswith(b"SEQ")
+    assert b"org.apache.hadoop.io.IntWritable" in header and b"org.apache.hadoop.io.Text" in header
+    assert b"org.apache.hadoop.io.compress.DefaultCodec" in header
+    # version byte, two class names, then the record-compressed and block-compressed flags
+    after = header.split(b"org.apache.hadoop.io.Text", 1)[1]
+    assert after[0:2] == b"\x01\x01"
+
+
+def test_copy_keeps_clustering(spark, tmp_path):
+    df = spark.range(3000).select((F.col("id") % 11).cast("string").alias("s"), (F.col("id") * 7 % 500).alias("v"))
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    ST.cluster_table(df, os.path.join(src, "t.parquet"), ["s", "v"], n_files=3)
+    copied = ST.copy_table(spark, src, dst, "t")
+    assert copied.count() == 3000
+    for f in os.listdir(os.path.join(dst, "t.parquet")):
+        if f.endswith(".parquet"):
+            rows = [tuple(r) for r in spark.read.parquet(os.path.join(dst, "t.parquet", f)).collect()]
+            assert rows == sorted(rows)
