@@ -27,16 +27,31 @@ def enforce_unique(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return flagged.where("_kept").drop("_kept"), flagged.where(~F.col("_kept")).drop("_kept")
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the first in ``order_by`` order.
+
+    ``order_by`` holds plain columns compared ascending with nulls first (negate a
+    number, or put ``col.isNull()`` before it, for other orders).  The pick is the
+    minimum of a struct (ordering values, then the row) per key, so it aggregates
+    partially inside every task: a key with a huge number of copies sends one
+    candidate per task, never all of its rows to one place.
+    """
+    payload = [c for c in df.columns if c not in keys]
+    ordering = [(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order_by)]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*ordering, *[F.col(c) for c in payload])).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) if c in payload else F.col(c) for c in df.columns])
+
+
 def upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
-           priority: Sequence[Column]) -> DataFrame:
+           priority: Sequence[Column | str]) -> DataFrame:
     """Merge ``updates`` into ``current`` by key: one row per key, the first by ``priority``.
 
-    ``priority`` orders rows of one key, best first; rows of ``current`` and
-    ``updates`` compete alike, so applying the same updates again changes nothing.
+    ``priority`` orders rows of one key, best first, as in ``first_per_key``; rows of
+    ``current`` and ``updates`` compete alike, so applying the same updates again
+    changes nothing.
     """
     merged = updates if current is None else current.unionByName(updates)
-    w = Window.partitionBy(*keys).orderBy(*priority)
-    return merged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return first_per_key(merged, keys, priority)
 
 
 def replace_by_key(current: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -106,8 +106,12 @@ def top_volume_symbols_per_year(spark: SparkSession, folder: str, k: int = TOP_V
                       F.col("rank").cast("int").alias("rank"))
 
 
+# Columns that order the copies of one (symbol, date), compared ascending with nulls first.
+COPY_ORDER = [c for c in QUOTE_COLUMNS if c not in ("stock_symbol", "date")]
+
+
 def dedupe_order(df: DataFrame) -> list:
-    return [F.col(c).asc_nulls_first() for c in QUOTE_COLUMNS if c not in ("stock_symbol", "date")]
+    return [F.col(c).asc_nulls_first() for c in COPY_ORDER]
 
 
 def dedupe_quotes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -139,8 +143,7 @@ def cluster_quotes(spark: SparkSession, folder: str, symbol: str = LOOKUP_SYMBOL
 
 def unique_quotes(quotes: DataFrame) -> DataFrame:
     """The first row per (symbol, date) by the other columns, as in ``dedupe_quotes``."""
-    flagged = records.mark_first_per_key(quotes, ["stock_symbol", "date"], dedupe_order(quotes))
-    return flagged.where(F.col("kept")).drop("kept")
+    return records.first_per_key(quotes, ["stock_symbol", "date"], COPY_ORDER)
 
 
 def corrected_quotes(spark: SparkSession, folder: str, corrections: DataFrame, out_dir: str | None = None

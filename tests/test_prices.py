@@ -165,3 +165,12 @@ def test_yearly_counts_match_valid_lines(spark, sf_small, duck):
     days = sum(r[1] for r in P.yearly_adj_close(spark, sf_small).collect())
     valid = rows_of_duck(duck, P.CHECKED_LINES_CTE + "SELECT count(*) FROM typed WHERE reason IS NULL")[0][0]
     assert days == valid
+
+
+def test_first_per_key_with_a_hugely_copied_key(spark):
+    from rowsmith.operators import records
+    # one key copied many times over many partitions, with exact copies of its best row
+    rows = [("hot", i % 50, i % 7) for i in range(5000)] + [("cold", 3, 1), ("cold", 2, 9), ("nul", None, 4)]
+    df = spark.createDataFrame(rows, "k string, a long, b long").repartition(9)
+    got = sorted(rows_of_spark(records.first_per_key(df, ["k"], ["a", "b"])), key=str)
+    assert got == sorted([("cold", 2, 9), ("hot", 0, 0), ("nul", None, 4)], key=str)
