@@ -21,7 +21,6 @@ from rowsmith.functions import logs
 from rowsmith.operators import custom, ranking, records, sessions, sketches, summaries
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.binary import write_sequence_file
-from rowsmith.sinks.tables import store_and_read
 from rowsmith.sinks.text import file_line_counts, read_tsv, split_into_files, write_tsv
 from rowsmith.sources.binary import read_sequence_file
 from rowsmith.sources.tables import read_table
@@ -155,10 +154,9 @@ def ip_events_newest_first(spark: SparkSession, folder: str, out_dir: str | None
     """Every valid event grouped by address, newest first, written as text ordered by
     address descending then position; the written rows are returned."""
     path = out_dir or fresh_dir(spark, "ip_events_newest_first")
-    # The positions plan reads its input twice (rows and piece sizes): store the parsed,
-    # de-duplicated events once so that neither branch re-parses the raw lines.
-    events = store_and_read(spark, _events(spark, folder), f"{path}-events")
-    ranked = events_newest_first(events)
+    # The positions plan reads the events twice (rows and piece sizes); both branches
+    # share the de-duplication shuffle, which Spark reuses instead of re-parsing.
+    ranked = events_newest_first(_events(spark, folder))
     write_tsv(ranked, path, order_by=[F.col("ip").desc(), F.col("pos").asc()])
     return read_tsv(spark, path, NEWEST_FIRST_SCHEMA)
 
@@ -251,16 +249,14 @@ def line_length_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.count_by(lengths, ["length"], "lines")
 
 
-def distinct_ips_per_day(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def distinct_ips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct addresses per UTC day (within 1% typical error; exact when small).
 
-    The sketch pass and the exact recount of small days both read the parsed (day, ip)
-    events, which are stored once so that the raw lines are parsed once.
+    The sketch pass and the exact recount of small days share the de-duplication
+    shuffle of the parsed events, which Spark reuses instead of re-parsing.
     """
-    path = out_dir or fresh_dir(spark, "distinct_ips_per_day")
     events = _events(spark, folder).select("ip", logs.utc_day(F.col("epoch")).alias("day"))
-    stored = store_and_read(spark, events, f"{path}-events")
-    return sketches.distinct_per_group(stored, ["day"], "ip", "ips")
+    return sketches.distinct_per_group(events, ["day"], "ip", "ips")
 
 
 def heavy_hitter_ips(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
