@@ -10,13 +10,25 @@ executors' work be redone from files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.tables import store_and_read
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished steps.
+
+    They stay on disk until the session's JVM finds that nothing refers to them any more,
+    which may take longer than the next step needs to fill the disk.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` has two columns of node numbers.  Returns node and component (its smallest
     node) for every node that has an edge to another and is not itself the smallest."""

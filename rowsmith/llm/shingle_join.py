@@ -9,9 +9,10 @@ the cheapest tokens, those that fewest texts of a sample share, and just enough
 that linked texts still have one in common.  Texts that share a token are candidates, and
 candidates are compared exactly.
 
-Groups of texts that share a token are not expanded into all pairs: up to
-``ALL_PAIRS_UP_TO`` members are, beyond that all members are compared with the first one,
-and then only those not yet connected with each other.  This finds every component.
+Groups of texts that share a token are not expanded into all pairs.  Each text is compared
+with the first member of each of its groups; after that only members that are not connected
+yet are compared with each other.  This finds every component.  Before texts are read for a
+comparison, short bit strings show which pairs differ too much.
 
 Texts without words have an empty set and link with nothing.  Texts of fewer than five
 words have one shingle, the whole text.
@@ -23,11 +24,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.byte_bpe import groups_of_texts
-from rowsmith.llm.components import connected_components
+from rowsmith.llm.components import connected_components, release_shuffles
 from rowsmith.operators.custom import ship_package
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.tables import store_and_read
@@ -36,7 +37,6 @@ from rowsmith.sources.tables import read_table
 SHINGLE_WORDS = 5
 # Linked texts: NUMERATOR / DENOMINATOR of the union in common, or more.
 NUMERATOR, DENOMINATOR = 3, 4
-ALL_PAIRS_UP_TO = 6
 # Documents whose tokens show which are common.
 SAMPLE_DOCUMENTS = 4000
 GROUP_CHARS = 2_000_000
@@ -128,12 +128,30 @@ def tokens_of_set(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> n
     return np.concatenate(chosen)
 
 
+def parity_bits(found: np.ndarray) -> bytes:
+    """For each of two to four times as many buckets as the set has shingles, whether it holds an
+    odd number of them.  Two sets differ in at least as many shingles as their bits differ."""
+    n = 1 << max(int(2 * len(found) - 1).bit_length(), 6)
+    return np.packbits(np.bincount((found & np.uint64(n - 1)).astype(np.int64), minlength=n) & 1).tobytes()
+
+
+def _bits_apart(a: bytes, b: bytes) -> int:
+    """In how many buckets two sets differ; the longer one's buckets are joined to fit the other's."""
+    x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+    while len(x) > len(y):
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
 def with_set_keys(documents: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
-    """``id_column``, n_shingles and set_key, equal for equal sets (null for empty ones)."""
+    """``id_column``, n_shingles, set_key (equal for equal sets) and parity; the last two are null
+    for empty sets."""
     documents = documents.select(id_column, column)
     ship_package(documents)
 
@@ -143,10 +161,11 @@ def with_set_keys(documents: DataFrame, id_column: str = "doc_id", column: str =
             keys = [int(_signed(_mix(np.array([_mix(s * _STEP).sum(dtype=np.uint64) + np.uint64(len(s))])))[0])
                     if len(s) else None for s in sets]
             yield pd.DataFrame({id_column: part[id_column], "n_shingles": [len(s) for s in sets],
-                                "set_key": pd.array(keys, dtype="Int64")})
+                                "set_key": pd.array(keys, dtype="Int64"),
+                                "parity": [parity_bits(s) if len(s) else None for s in sets]})
 
     kind = documents.schema[id_column].dataType.simpleString()
-    return documents.mapInPandas(run, f"`{id_column}` {kind}, n_shingles long, set_key long")
+    return documents.mapInPandas(run, f"`{id_column}` {kind}, n_shingles long, set_key long, parity binary")
 
 
 def _tokens(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -183,6 +202,30 @@ def common_tokens(documents: DataFrame, id_column: str, column: str,
     return tokens[order], found["n"].to_numpy(dtype=np.int64)[order]
 
 
+def _sizes_fit():
+    """Whether sets of these sizes can overlap enough at all."""
+    return F.least("size", "size_b") * DENOMINATOR >= F.greatest("size", "size_b") * NUMERATOR
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair (id, b) once, as (a, b) with the smaller id first."""
+    return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+
+
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be linked by their sizes and parity bits; no linked pair is lost."""
+    left = nodes.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("parity").alias("parity_a"))
+    right = nodes.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("parity").alias("parity_b"))
+
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        apart = np.fromiter(map(_bits_apart, a, b), dtype=np.int64, count=len(a))
+        return pd.Series(apart * (DENOMINATOR + NUMERATOR) <= sizes.to_numpy() * (DENOMINATOR - NUMERATOR))
+
+    both = pairs.join(left, "a").join(right, "b")
+    return both.where(near("parity_a", "parity_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of the pairs (a, b) of ids, those whose texts are similar enough, compared exactly."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -213,43 +256,39 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id", c
     keyed = store_and_read(spark, with_set_keys(documents, id_column, column), fresh_dir(spark, "sets"))
     # Equal sets are one node, named by its smallest id.
     nodes = keyed.where(F.col("set_key").isNotNull()).groupBy(F.col("set_key").alias("member")).agg(
-        F.min(id_column).alias("id"), F.first("n_shingles").alias("size"))
+        F.min(id_column).alias("id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
     common = common_tokens(documents, id_column, column)
     tokens = _tokens(documents.select(F.col(column).alias("text")), common)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ship_package(documents)
     shared = tokens.repartition(parts, "token").sortWithinPartitions("token", "member").mapInPandas(
-        _shared_only, "token long, member long, first long, n_members long")
-    shared = store_and_read(spark, shared.join(nodes, "member").select("token", "id", "size", "first", "n_members"),
+        _shared_only, "token long, member long, first long")
+    shared = store_and_read(spark, shared.join(nodes, "member").select("token", "id", "size", "first"),
                             fresh_dir(spark, "shared"))
+    del tokens
+    release_shuffles(spark)
 
+    # Each text is first compared with the first member of each group that it is in.
     texts = documents.select(F.col(id_column).alias("id"), F.col(column).alias("text"))
-    small = shared.where(F.col("n_members") <= ALL_PAIRS_UP_TO).select("token", "id", "size")
-    other = small.select("token", F.col("id").alias("b"), F.col("size").alias("size_b"))
-    fits = (F.least("size", "size_b") * DENOMINATOR >= F.greatest("size", "size_b") * NUMERATOR) & (F.col("id") < F.col("b"))
-    pairs = small.join(other, "token").where(fits).select(F.col("id").alias("a"), "b")
-    large = shared.where(F.col("n_members") > ALL_PAIRS_UP_TO)
-    first = nodes.select(F.col("member").alias("first"), F.col("id").alias("b"), F.col("size").alias("size_b"))
-    stars = large.select("id", "size", "first").distinct().join(first, "first").where(
-        (F.least("size", "size_b") * DENOMINATOR >= F.greatest("size", "size_b") * NUMERATOR) & (F.col("id") != F.col("b")))
-    pairs = pairs.unionByName(stars.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))).distinct()
-    pairs = store_and_read(spark, pairs, fresh_dir(spark, "pairs"))
+    leaders = nodes.select(F.col("member").alias("first"), F.col("id").alias("b"), F.col("size").alias("size_b"))
+    met = shared.select("id", "size", "first").distinct().join(leaders, "first").where(
+        (F.col("id") != F.col("b")) & _sizes_fit())
+    pairs = store_and_read(spark, _possible(_ordered(met), nodes), fresh_dir(spark, "pairs"))
     links = store_and_read(spark, _linked(pairs, texts), fresh_dir(spark, "linked"))
     found = connected_components(links)
 
-    # In large groups, compare what the first member didn't connect.
-    joined = large.select("token", "id", "size").join(found.withColumnRenamed("node", "id"), "id", "left").select(
+    # Then all members of a group that are not connected yet are compared with each other.
+    placed = shared.select("token", "id", "size").join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "token", "id", "size", F.coalesce("component", "id").alias("component"))
-    main = Window.partitionBy("token")
-    split = joined.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
+    split = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
         F.col("main") != F.col("last")).select("token", "main")
-    open_groups = joined.join(split, "token")
-    apart = open_groups.where(F.col("component") != F.col("main")).drop("main")
-    rest = open_groups.select("token", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
-    more = apart.join(rest, "token").where((F.col("component") != F.col("of_b")) & (
-        F.least("size", "size_b") * DENOMINATOR >= F.greatest("size", "size_b") * NUMERATOR))
-    more = more.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct().join(
-        pairs, ["a", "b"], "left_anti")
+    unsettled = placed.join(split, "token")
+    apart = unsettled.where(F.col("component") != F.col("main")).drop("main")
+    others = unsettled.select("token", F.col("id").alias("b"), F.col("size").alias("size_b"),
+                              F.col("component").alias("component_b"))
+    more = _ordered(apart.join(others, "token").where((F.col("component") != F.col("component_b")) & _sizes_fit()))
+    more = store_and_read(spark, _possible(more, nodes).join(pairs, ["a", "b"], "left_anti"), fresh_dir(spark, "pairs"))
+    release_shuffles(spark)
     more_links = store_and_read(spark, _linked(more, texts), fresh_dir(spark, "linked"))
     if not more_links.isEmpty():
         found = connected_components(links.unionByName(more_links))
@@ -261,7 +300,7 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id", c
 
 def _shared_only(batches):
     """Of rows sorted by token, those whose token has several members, once each, with the
-    first member and their number.  A token's rows may span batches."""
+    first member.  A token's rows may span batches."""
     held: list[pd.DataFrame] = []
     for batch in batches:
         cut = int(np.searchsorted(batch["token"].to_numpy(), batch["token"].iat[-1])) if len(batch) else 0
@@ -280,9 +319,8 @@ def _mark_shared(rows: pd.DataFrame) -> pd.DataFrame:
     token, member = token[new], member[new]
     starts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1]))) if len(token) else np.empty(0, dtype=int)
     sizes = np.diff(np.append(starts, len(token)))
-    n, first = np.repeat(sizes, sizes), np.repeat(member[starts], sizes)
-    keep = n > 1
-    return pd.DataFrame({"token": token[keep], "member": member[keep], "first": first[keep], "n_members": n[keep]})
+    first, keep = np.repeat(member[starts], sizes), np.repeat(sizes, sizes) > 1
+    return pd.DataFrame({"token": token[keep], "member": member[keep], "first": first[keep]})
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
