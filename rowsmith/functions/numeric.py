@@ -29,8 +29,10 @@ def stddev_from_moments(n: Column, s1: Column, s2: Column) -> Column:
     """Sample standard deviation from exact moments; 0.0 for a single value.
 
     var = (n * s2 - s1^2) / (n * (n - 1)); numerator and denominator are exact
-    integers, so one division and one square root give a reproducible double.
+    whole numbers of up to 38 digits, so one division and one square root give a
+    reproducible double however many values there are.
     """
+    n, s1, s2 = (x.cast("decimal(38,0)") for x in (n, s1, s2))
     num = (n * s2 - s1 * s1).cast("double")
     den = (n * (n - 1)).cast("double")
     return F.when(n == 1, F.lit(0.0)).when(n > 1, F.sqrt(num / den))

@@ -1,8 +1,7 @@
 """Dimension look-ups.
 
-A dimension side is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to the planner (a shuffled join, which
-adaptive execution may still turn into a broadcast once it has measured the side).
+How the join runs is left to Spark: it broadcasts a dimension whose measured size is below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one, splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -10,19 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a look-up broadcasts to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Attach dimension columns to ``df`` by key; rows without a match keep nulls."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return df.join(side, on, how)
+    return df.join(dim, on, how)

@@ -226,7 +226,7 @@ UNION ALL SELECT 'movies', count(*) FROM movies
 """
 CONTACTS_PER_STATE_SQL = "SELECT state, count(*) AS contacts FROM contacts GROUP BY state"
 DUPLICATE_CONTACTS_SQL = """
-SELECT lower(trim(email)) AS email, count(*) AS documents, min(_id) AS first_id
-FROM contacts WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email, count(*) AS documents, min(_id) AS first_id
+FROM contacts WHERE email SIMILAR TO '(.|\\n)*\\S(.|\\n)*'
 GROUP BY 1 HAVING count(*) >= 2
 """

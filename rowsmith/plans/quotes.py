@@ -9,12 +9,12 @@ counts, so they do not depend on how rows are split into partials.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators import ranking, records, summaries
 from rowsmith.session import fresh_dir
-from rowsmith.sinks.tables import cluster_table, store_and_read
+from rowsmith.sinks.tables import cluster_table, store_and_read, store_split
 from rowsmith.sources.tables import read_table
 
 QUOTE_COLUMNS = ["exchange", "stock_symbol", "date", "stock_price_open", "stock_price_high", "stock_price_low",
@@ -123,9 +123,7 @@ def dedupe_quotes(spark: SparkSession, folder: str, out_dir: str | None = None)
     path = out_dir or fresh_dir(spark, "dedupe_quotes")
     q = _quotes(spark, folder)
     flagged = records.mark_first_per_key(q, ["stock_symbol", "date"], dedupe_order(q))
-    flagged.write.mode("errorifexists").partitionBy("kept").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*QUOTE_COLUMNS, F.col("kept").cast("boolean").alias("kept"))
+    return store_split(spark, flagged, path, "kept").select(*QUOTE_COLUMNS, "kept")
 
 
 def cluster_quotes(spark: SparkSession, folder: str, symbol: str = LOOKUP_SYMBOL,
@@ -154,6 +152,19 @@ def corrected_quotes(spark: SparkSession, folder: str, corrections: DataFrame, o
     return store_and_read(spark, table, out_dir or fresh_dir(spark, "corrected_quotes"))
 
 
+def symbol_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Return of each symbol's close over its close on the trading day before, as a fraction.
+
+    Copies of a day count once; days without a finite close are skipped.  The return is null
+    on a symbol's first day and after a close of 0.
+    """
+    close = F.col("stock_price_close")
+    days = unique_quotes(_quotes(spark, folder)).where(close.isNotNull() & ~F.isnan(close) & (F.abs(close) < float("inf")))
+    before = F.lag("close").over(Window.partitionBy("stock_symbol").orderBy("date"))
+    return days.select("stock_symbol", "date", close.alias("close")).withColumn(
+        "daily_return", F.try_divide("close", before) - 1)
+
+
 def quote_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply corrected daily prices to a table unique on (symbol, date): a correction
     replaces the stored row of its key, and new keys are inserted."""
@@ -236,6 +247,12 @@ SELECT *, row_number() OVER (PARTITION BY stock_symbol, date
 FROM quotes
 """
 
+SYMBOL_DAILY_RETURNS_SQL = f"""
+SELECT stock_symbol, date, stock_price_close AS close,
+       stock_price_close / nullif(lag(stock_price_close) OVER (PARTITION BY stock_symbol ORDER BY date), 0) - 1 AS daily_return
+FROM ({DEDUPE_QUOTES_SQL}) WHERE kept AND isfinite(stock_price_close)
+"""
+
 CLUSTER_QUOTES_SQL = """
 SELECT * FROM quotes WHERE stock_symbol = 'NAN' AND stock_volume >= 1000000
 """

@@ -112,6 +112,14 @@ def approx_median_rating(spark: SparkSession, folder: str, rank_error: float = 0
     return out.select("movie_id", "n", F.col("median_rating").cast("int").alias("median_rating"))
 
 
+def rating_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per movie and calendar month (UTC) of rating, to follow attention over time.
+    Ratings without a time form the month null."""
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    rated = read_table(spark, folder, "ratings", ["movie_id", "rated_at"])
+    return summaries.count_by(rated.select("movie_id", F.trunc(day, "month").alias("month")), ["movie_id", "month"], "ratings")
+
+
 def mean_rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings and mean stars per genre; a rating counts once for each genre of its movie.
 
@@ -295,6 +303,11 @@ SELECT movie_id, CAST(k AS INTEGER) AS k,
 FROM sorted, ks
 """
 
+RATING_TIME_HISTOGRAM_SQL = """
+SELECT movie_id, CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month, count(*) AS ratings
+FROM ratings GROUP BY 1, 2
+"""
+
 MEAN_RATING_BY_GENRE_SQL = """
 WITH genres AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
 SELECT g.genre, count(*) AS ratings, CAST(sum(r.rating) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS mean_rating

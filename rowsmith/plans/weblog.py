@@ -21,6 +21,7 @@ from rowsmith.functions import logs
 from rowsmith.operators import custom, ranking, records, sessions, sketches, summaries
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.binary import write_sequence_file
+from rowsmith.sinks.tables import store_split
 from rowsmith.sinks.text import file_line_counts, read_tsv, split_into_files, write_tsv
 from rowsmith.sources.binary import read_sequence_file
 from rowsmith.sources.tables import read_table
@@ -91,13 +92,13 @@ def parse_access_log(spark: SparkSession, folder: str, out_dir: str | None = Non
         F.when(F.col("valid"), logs.instant(F.col("epoch"))).alias("ts"),
         F.when(~F.col("valid"), F.col("line")).alias("line"),
         F.when(F.col("valid"), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("outcome"))
-    out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(f"{path}/outcome=parsed").select(*KEY, "ip", "ts")
+    return store_split(spark, out, path, "outcome").where("outcome = 'parsed'").select(*KEY, "ip", "ts")
 
 
 def quarantined_lines(spark: SparkSession, parsed_dir: str) -> DataFrame:
     """Lines that ``parse_access_log`` could not parse: file_name, line_no, line."""
-    return spark.read.parquet(f"{parsed_dir}/outcome=quarantine").select(*KEY, "line")
+    stored = spark.read.schema("file_name string, line_no long, line string, outcome string").parquet(parsed_dir)
+    return stored.where("outcome = 'quarantine'").select(*KEY, "line")
 
 
 HITS_SCHEMA = T.StructType([T.StructField("ip", T.StringType()), T.StructField("hits", T.LongType())])
@@ -239,8 +240,7 @@ def error_lines(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     line = F.col("line")
     matched = line.contains('" 404 ') | line.endswith('" 404')
     flagged = distinct_lines(_weblog(spark, folder, *KEY, "line"), "line").withColumn("matched", matched)
-    flagged.write.mode("errorifexists").partitionBy("matched").parquet(path)
-    return spark.read.parquet(path).select(*KEY, "line", F.col("matched").cast("boolean").alias("matched"))
+    return store_split(spark, flagged, path, "matched").select(*KEY, "line", "matched")
 
 
 def line_length_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,6 +271,39 @@ def status_counts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.count_by(keyed, ["day", "status"], "requests")
 
 
+def status_share_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of client errors (4xx) and server errors (5xx) among the requests of each UTC hour,
+    for spotting bursts of errors.  Requests without a status are left out."""
+    events = _events(spark, folder, logs.status_code(F.col("line")).alias("status")).where(F.col("status").isNotNull())
+    counts = events.groupBy(logs.utc_hour_epoch(F.col("epoch")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(400, 499)).alias("_client"),
+        F.count_if(F.col("status").between(500, 599)).alias("_server"))
+    return counts.select(logs.instant(F.col("_hour")).alias("hour"), "requests",
+                         (F.col("_client") / F.col("requests")).alias("share_4xx"),
+                         (F.col("_server") / F.col("requests")).alias("share_5xx"))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the addresses first seen in each week, how many come back in each later week.
+
+    Weeks start on Monday, 00:00 UTC.  Events are first reduced to one row per address and
+    week, so an address with very many requests weighs no more than any other.
+    """
+    day = logs.utc_day(F.col("epoch"))
+    seen = _events(spark, folder).select("ip", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    cohorts = seen.groupBy("ip").agg(F.min("week").alias("cohort"), F.collect_set("week").alias("weeks"))
+    back = cohorts.select("cohort", F.explode("weeks").alias("week")).groupBy("cohort", "week").agg(
+        F.count(F.lit(1)).alias("addresses"))
+    sizes = back.where(F.col("week") == F.col("cohort")).select("cohort", F.col("addresses").alias("size"))
+    last = back.agg(F.max("week").alias("last"))
+    every = sizes.join(F.broadcast(last)).select("cohort", "size", F.explode(F.sequence(
+        F.lit(0), F.floor(F.date_diff("last", "cohort") / 7).cast("int"))).alias("weeks_later"))
+    found = back.select("cohort", F.floor(F.date_diff("week", "cohort") / 7).cast("int").alias("weeks_later"), "addresses")
+    addresses = F.coalesce("addresses", F.lit(0))
+    return every.join(found, ["cohort", "weeks_later"], "left").select(
+        "cohort", "weeks_later", addresses.cast("long").alias("addresses"), "size", (addresses / F.col("size")).alias("share"))
+
+
 def ip_daily_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests per address and UTC day."""
     keyed = _events(spark, folder).select("ip", logs.utc_day(F.col("epoch")).alias("day"))
@@ -404,6 +437,25 @@ SELECT CAST(make_timestamp(epoch * 1000000) AS DATE) AS day,
 FROM events GROUP BY 1, 2
 """
 
+STATUS_SHARE_PER_HOUR_SQL = VALID_EVENTS_CTE + r"""
+SELECT make_timestamp((epoch - epoch % 3600) * 1000000) AS hour, count(*) AS requests,
+       count(*) FILTER (status BETWEEN 400 AND 499) / count(*) AS share_4xx,
+       count(*) FILTER (status BETWEEN 500 AND 599) / count(*) AS share_5xx
+FROM (SELECT epoch, TRY_CAST(regexp_extract(line, '^[^\[]*\[[^\]]*\][^"]*"[^"]*" ([0-9]{3})([^0-9]|$)', 1) AS INTEGER) AS status
+      FROM events) WHERE status IS NOT NULL GROUP BY 1
+"""
+
+VISITOR_RETENTION_SQL = VALID_EVENTS_CTE + """,
+seen AS (SELECT DISTINCT ip, CAST(date_trunc('week', make_timestamp(epoch * 1000000)) AS DATE) AS week FROM events),
+cohorts AS (SELECT ip, min(week) AS cohort FROM seen GROUP BY ip),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY cohort),
+every AS (SELECT cohort, size, unnest(range((((SELECT max(week) FROM seen) - cohort) // 7 + 1)::BIGINT)) AS weeks_later FROM sizes),
+back AS (SELECT cohort, (week - cohort) // 7 AS weeks_later, count(*) AS addresses
+         FROM seen JOIN cohorts USING (ip) GROUP BY 1, 2)
+SELECT cohort, weeks_later, coalesce(addresses, 0) AS addresses, size, coalesce(addresses, 0) / size AS share
+FROM every LEFT JOIN back USING (cohort, weeks_later)
+"""
+
 IP_DAILY_HITS_SQL = VALID_EVENTS_CTE + """
 SELECT ip, CAST(make_timestamp(epoch * 1000000) AS DATE) AS day, count(*) AS hits FROM events GROUP BY 1, 2
 """

@@ -26,6 +26,29 @@ def store_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_split(spark: SparkSession, df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write ``df`` once, in one folder per value of ``by``, and return the stored rows.
+    An empty table, or one without some value, reads back as such."""
+    df.write.mode("errorifexists").partitionBy(by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _storage(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    storage, target = _storage(spark, path)
+    return storage.exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    storage, target = _storage(spark, path)
+    return storage.getFileStatus(target).isDirectory()
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
     """Store ``df`` under ``name``, replacing any earlier table of that name.
 

@@ -63,13 +63,24 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.csv(path, schema=schema, quote="", mode="FAILFAST")
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Many headed CSV files loaded as one table, column types inferred from the values.
+# Column types that inference tries, narrowest first; text fits everything.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
-    Inference reads the data once more before the load; prefer ``scan_csv_typed`` when
-    the layout is known.
+
+def scan_csv_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Many CSV files loaded as one table with the given columns, types inferred from the values.
+
+    Files may start with a header line or not: lines that repeat ``names`` are dropped
+    wherever they stand, and all others are data.  Inference reads the data once more
+    before the load; prefer ``scan_csv_typed`` when the layout is known.
     """
-    return spark.read.csv(path, header=True, inferSchema=True)
+    rows = spark.read.csv(path, schema=", ".join(f"`{name}` string" for name in names))
+    rows = rows.where(~F.array(*[F.coalesce(F.trim(name), F.lit("")) for name in names]).eqNullSafe(
+        F.array(*[F.lit(name) for name in names])))
+    misfits = rows.agg(*[F.count_if(F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull()).alias(f"{name} {kind}")
+                         for name in names for kind in INFERRED_TYPES]).first()
+    types = {name: next((kind for kind in INFERRED_TYPES if not misfits[f"{name} {kind}"]), "string") for name in names}
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
 def scan_small_files(spark: SparkSession, path: str, column: str = "line") -> DataFrame:

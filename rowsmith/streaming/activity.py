@@ -27,18 +27,21 @@ from rowsmith.operators import joins, ranking
 from rowsmith.plans import ratings as rating_jobs
 from rowsmith.plans import weblog as weblog_jobs
 from rowsmith.session import fresh_dir
-from rowsmith.sources.tables import read_table
+from rowsmith.sinks.tables import is_folder
+from rowsmith.sources.tables import read_table, table_path
 
-FILES_PER_BATCH = 1
 
-
-def stream_table(spark: SparkSession, folder: str, files: str = "*.parquet",
-                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Parquet files of a folder whose names match ``files``, read as a stream a few
-    files per micro-batch; files added to the folder later arrive in later batches."""
-    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", files)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of them, read as a stream; files added to the
+    folder later arrive in later batches.  A batch takes all new files unless limited."""
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    # Streams watch folders, so a single file is picked out of its own.
+    folder, _, name = path.rpartition("/")
+    return stream.option("pathGlobFilter", name).parquet(folder)
 
 
 def read_result(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -61,17 +64,16 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_events(spark: SparkSession, source: str, files: str) -> DataFrame:
+def stream_events(spark: SparkSession, source: str) -> DataFrame:
     """Valid, de-duplicated access events from a stream of weblog files."""
-    parsed = weblog_jobs.parsed_lines(stream_table(spark, source, files))
+    parsed = weblog_jobs.parsed_lines(stream_table(spark, source))
     valid = parsed.where((F.col("ip") != "") & F.col("epoch").isNotNull())
     return valid.dropDuplicates(["file_name", "line_no"])
 
 
-def hourly_hits(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                files: str = "*.parquet") -> DataFrame:
+def hourly_hits(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Run (or resume) the hits per address and UTC hour stream over the files of ``source``."""
-    events = stream_events(spark, source, files)
+    events = stream_events(spark, source)
     counts = events.groupBy("ip", logs.utc_hour_epoch(F.col("epoch")).alias("_hour")).agg(
         F.count(F.lit(1)).alias("hits"))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(_append_epoch(out_dir)), checkpoint)
@@ -83,14 +85,13 @@ def hourly_hits_stream(spark: SparkSession, folder: str, out_dir: str | None = N
                        checkpoint: str | None = None) -> DataFrame:
     """Hits per address per UTC hour, kept current as weblog files arrive."""
     base = fresh_dir(spark, "hourly_hits_stream")
-    return hourly_hits(spark, folder, out_dir or f"{base}/result", checkpoint or f"{base}/checkpoint",
-                       "weblog.parquet")
+    return hourly_hits(spark, table_path(folder, "weblog"), out_dir or f"{base}/result",
+                       checkpoint or f"{base}/checkpoint")
 
 
-def ip_activity(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                files: str = "*.parquet") -> DataFrame:
+def ip_activity(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Run (or resume) the hits and latest access per address stream over the files of ``source``."""
-    events = stream_events(spark, source, files)
+    events = stream_events(spark, source)
     agg = events.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"), F.max("epoch").alias("_latest"))
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(_append_epoch(out_dir)), checkpoint)
     current = read_result(spark, out_dir, ["ip"])
@@ -101,12 +102,12 @@ def ip_activity_stream(spark: SparkSession, folder: str, out_dir: str | None = N
                        checkpoint: str | None = None) -> DataFrame:
     """Hits and latest access per address, kept current as weblog files arrive."""
     base = fresh_dir(spark, "ip_activity_stream")
-    return ip_activity(spark, folder, out_dir or f"{base}/result", checkpoint or f"{base}/checkpoint",
-                       "weblog.parquet")
+    return ip_activity(spark, table_path(folder, "weblog"), out_dir or f"{base}/result",
+                       checkpoint or f"{base}/checkpoint")
 
 
 def most_rated(spark: SparkSession, source: str, movies: DataFrame, out_dir: str, checkpoint: str,
-               files: str = "*.parquet", k: int = rating_jobs.TOP_MOVIES) -> DataFrame:
+               k: int = rating_jobs.TOP_MOVIES) -> DataFrame:
     """Run (or resume) the running count per movie and rewrite the ranked list per batch."""
     counts_dir = f"{out_dir}/counts"
     ranked_dir = f"{out_dir}/ranked"
@@ -121,7 +122,7 @@ def most_rated(spark: SparkSession, source: str, movies: DataFrame, out_dir: str
         ranked = titled.select("movie_id", "ratings", F.col("rank").cast("int").alias("rank"), "title", "genres")
         ranked.write.mode("overwrite").parquet(f"{ranked_dir}/epoch={epoch_id}")
 
-    counts = stream_table(spark, source, files).groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
+    counts = stream_table(spark, source).groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
     latest = spark.read.parquet(ranked_dir).agg(F.max("epoch")).first()[0]
     return spark.read.parquet(f"{ranked_dir}/epoch={latest}")
@@ -132,8 +133,8 @@ def most_rated_stream(spark: SparkSession, folder: str, out_dir: str | None = No
     """The most-rated list, rewritten after every micro-batch of arriving ratings."""
     base = fresh_dir(spark, "most_rated_stream")
     movies = read_table(spark, folder, "movies")
-    return most_rated(spark, folder, movies, out_dir or f"{base}/result", checkpoint or f"{base}/checkpoint",
-                      "ratings.parquet")
+    return most_rated(spark, table_path(folder, "ratings"), movies, out_dir or f"{base}/result",
+                      checkpoint or f"{base}/checkpoint")
 
 
 HOURLY_HITS_SQL = weblog_jobs.VALID_EVENTS_CTE + """

@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session, the data folders, DuckDB views and a result comparer."""
+"""Shared fixtures: one local Spark session, the data folders and DuckDB views."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -61,48 +60,3 @@ def duck(sf_small):
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_for(odd_dir)
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return v
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if not isinstance(x, (int, float)) else "n",
-                  x if x is not None else 0) for x in row)
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(actual, expected, rel=1e-9):
-    """Multiset equality of row tuples, with a relative tolerance on floats."""
-    a = sorted(actual, key=_key)
-    e = sorted(expected, key=_key)
-    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_), (ra, re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
-                assert math.isclose(x, float(y), rel_tol=rel, abs_tol=1e-12), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def check_against_sql(df, con, sql, columns=None, rel=1e-9):
-    if columns is not None:
-        assert df.columns == columns, df.columns
-    assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql), rel)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators import custom
 
-from conftest import assert_same_rows, rows_of_spark
+from frames import assert_same_rows, rows_of_spark
 
 
 def top_two(group: pd.DataFrame) -> pd.DataFrame:

@@ -9,7 +9,7 @@ from rowsmith.operators import documents as D
 from rowsmith.plans import documents as J
 from rowsmith.plans import files as FL
 
-from conftest import check_against_sql, rows_of_spark
+from frames import check_against_sql, rows_of_spark
 
 CASES = [
     ("remove_master_games", J.remove_master_games, J.REMOVE_MASTER_GAMES_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import ranking, sessions
 from rowsmith.plans import quotes, ratings, weblog
 
-from conftest import rows_of_spark
+from frames import rows_of_spark
 
 JOBS = [quotes.symbol_mean_high_docs, quotes.monthly_to_yearly_means, quotes.symbol_mean_with_overall,
         ratings.movie_rating_histogram_stats, weblog.ip_sessions, weblog.log_line_batches,

@@ -1,5 +1,5 @@
 """Plan shapes that matter at scale: group limits before the single ranking step,
-size-checked broadcasts, pushed filters, partial aggregation and no Python stages in
+broadcasts by measured size, pushed filters, partial aggregation and no Python stages in
 jobs built from Spark expressions."""
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ def test_top_k_limits_each_task_first(spark, sf_small):
     assert "WindowGroupLimit" in _optimized(top)
 
 
-def test_lookup_join_broadcasts_small_dimension(spark, sf_small):
+def test_lookup_join_leaves_the_strategy_to_measured_size(spark, sf_small):
     counts = spark.read.parquet(f"{sf_small}/ratings.parquet").groupBy("movie_id").count()
     movies = spark.read.parquet(f"{sf_small}/movies.parquet")
-    hinted = joins.lookup_join(counts, movies, "movie_id")
-    assert "BroadcastHashJoin" in _optimized(hinted)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString()
-    unhinted = joins.lookup_join(counts, movies, "movie_id", max_broadcast_rows=10)
-    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
+    assert "BroadcastHashJoin" in _optimized(joins.lookup_join(counts, movies, "movie_id"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert "SortMergeJoin" in _optimized(joins.lookup_join(counts, movies, "movie_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_lookup_filters_reach_the_scan(spark, sf_small, tmp_path):

@@ -10,7 +10,7 @@ from rowsmith.operators import summaries
 from rowsmith.plans import prices as P
 from rowsmith.plans import quotes as Q
 
-from conftest import assert_same_rows, check_against_sql, rows_of_duck, rows_of_spark
+from frames import assert_same_rows, check_against_sql, rows_of_duck, rows_of_spark
 
 CASES = [
     ("top_volume_symbols_per_year", Q.top_volume_symbols_per_year, Q.TOP_VOLUME_SYMBOLS_PER_YEAR_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import distributions, ranking
 from rowsmith.plans import ratings as R
 
-from conftest import assert_same_rows, check_against_sql, rows_of_spark
+from frames import assert_same_rows, check_against_sql, rows_of_spark
 
 CASES = [
     ("ratings_per_movie", R.ratings_per_movie, R.RATINGS_PER_MOVIE_SQL),

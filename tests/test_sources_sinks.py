@@ -13,7 +13,7 @@ from rowsmith.sinks import tables as ST
 from rowsmith.sinks import text as SX
 from rowsmith.sources import text as TX
 
-from conftest import rows_of_spark
+from frames import rows_of_spark
 
 
 def _write(tmp_path, name, lines):

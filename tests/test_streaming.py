@@ -10,7 +10,7 @@ from rowsmith.plans import ratings as R
 from rowsmith.plans import weblog as W
 from rowsmith.streaming import activity as S
 
-from conftest import assert_same_rows, check_against_sql, rows_of_spark
+from frames import assert_same_rows, check_against_sql, rows_of_spark
 
 
 def _stage_parts(spark, src, dst, n_parts, seed):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from rowsmith.plans import texts as X
 
-from conftest import check_against_sql, rows_of_spark
+from frames import check_against_sql, rows_of_spark
 
 
 def test_word_count_matches_sql(spark, sf_small, duck):

@@ -11,7 +11,7 @@ from rowsmith.functions import logs
 from rowsmith.operators import ranking, sessions
 from rowsmith.plans import weblog as W
 
-from conftest import assert_same_rows, check_against_sql, rows_of_duck, rows_of_spark
+from frames import assert_same_rows, check_against_sql, rows_of_duck, rows_of_spark
 
 CASES = [
     ("parse_access_log", W.parse_access_log, W.PARSE_ACCESS_LOG_SQL),
