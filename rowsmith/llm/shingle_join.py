@@ -9,8 +9,8 @@ the cheapest tokens, those that fewest texts of a sample share, and just enough
 that linked texts still have one in common.  Texts that share a token are candidates, and
 candidates are compared exactly.
 
-Groups of texts that share a token are not expanded into all pairs.  Each text is compared
-with the first member of each of its groups; after that only members that are not connected
+Texts that share a token form a group with the first of them.  Groups are not expanded into
+all pairs.  Each text is compared with the first member of each of its groups; after that only members that are not connected
 yet are compared with each other.  This finds every component.  Before texts are read for a
 comparison, short bit strings show which pairs differ too much.
 
@@ -37,6 +37,9 @@ from rowsmith.sources.tables import read_table
 SHINGLE_WORDS = 5
 # Linked texts: NUMERATOR / DENOMINATOR of the union in common, or more.
 NUMERATOR, DENOMINATOR = 3, 4
+# Groups up to this size are compared by a join, larger ones block by block.
+ALL_PAIRS_UP_TO = 12
+BLOCK_MEMBERS = 2000
 # Documents whose tokens show which are common.
 SAMPLE_DOCUMENTS = 4000
 GROUP_CHARS = 2_000_000
@@ -247,7 +250,44 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
 
 
-def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
+def _possible_in_large_groups(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one group and different components that may be linked.
+
+    Groups are cut into blocks, and each pair of blocks is compared in one task, so that
+    neither a task nor the result holds all pairs of a group.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    dealt = members.withColumn("n_blocks", blocks).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")).join(nodes.select("id", "parity"), "id")
+    sent = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
+        "first", "id", "size", "component", "parity", "block",
+        F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    return sent.groupBy("first", "x", "y").applyInPandas(_compare_blocks, "a long, b long")
+
+
+def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+    found = []
+    widths = rows["parity"].map(len)
+    own_block, other_block = rows["block"] == rows["x"], rows["block"] == rows["y"]
+    for width in sorted(set(widths)):
+        # Sets that can be linked have bit strings of one length, or one twice as long as the other.
+        for other_width in (width, 2 * width, width // 2):
+            left, right = rows[own_block & (widths == width)], rows[other_block & (widths == other_width)]
+            if not len(left) or not len(right):
+                continue
+            a, b = (np.frombuffer(b"".join(part["parity"]), dtype=np.uint64).reshape(len(part), -1) for part in (left, right))
+            shared_width = min(a.shape[1], b.shape[1])
+            a, b = (x if x.shape[1] == shared_width else x[:, :shared_width] ^ x[:, shared_width:] for x in (a, b))
+            ids, sizes, components = (right[c].to_numpy() for c in ("id", "size", "component"))
+            for bits, one, size, component in zip(a, left["id"], left["size"], left["component"]):
+                apart = np.bitwise_count(bits ^ b).sum(axis=1, dtype=np.int64)
+                near = (apart * (DENOMINATOR + NUMERATOR) <= (size + sizes) * (DENOMINATOR - NUMERATOR)) & (components != component)
+                found += [(min(one, i), max(one, i)) for i in ids[near].tolist()]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
+
+
+def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id", column: str = "text",
+                              all_pairs_up_to: int = ALL_PAIRS_UP_TO) -> DataFrame:
     """``id_column``, n_shingles and component_id, the smallest id that links lead to.
 
     ``documents`` is a stored table with unique whole-number ids.
@@ -262,33 +302,33 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id", c
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ship_package(documents)
     shared = tokens.repartition(parts, "token").sortWithinPartitions("token", "member").mapInPandas(
-        _shared_only, "token long, member long, first long")
-    shared = store_and_read(spark, shared.join(nodes, "member").select("token", "id", "size", "first"),
-                            fresh_dir(spark, "shared"))
-    del tokens
+        _shared_only, "member long, first long")
+    members = store_and_read(spark, shared.distinct().join(nodes.select("member", "id", "size"), "member").select(
+        "first", "id", "size"), fresh_dir(spark, "groups"))
+    del tokens, shared
     release_shuffles(spark)
 
     # Each text is first compared with the first member of each group that it is in.
     texts = documents.select(F.col(id_column).alias("id"), F.col(column).alias("text"))
-    leaders = nodes.select(F.col("member").alias("first"), F.col("id").alias("b"), F.col("size").alias("size_b"))
-    met = shared.select("id", "size", "first").distinct().join(leaders, "first").where(
-        (F.col("id") != F.col("b")) & _sizes_fit())
+    met = members.join(nodes.select(F.col("member").alias("first"), F.col("id").alias("b"), F.col("size").alias("size_b")),
+                       "first").where((F.col("id") != F.col("b")) & _sizes_fit())
     pairs = store_and_read(spark, _possible(_ordered(met), nodes), fresh_dir(spark, "pairs"))
     links = store_and_read(spark, _linked(pairs, texts), fresh_dir(spark, "linked"))
     found = connected_components(links)
 
     # Then all members of a group that are not connected yet are compared with each other.
-    placed = shared.select("token", "id", "size").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "token", "id", "size", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where(
-        F.col("main") != F.col("last")).select("token", "main")
-    unsettled = placed.join(split, "token")
-    apart = unsettled.where(F.col("component") != F.col("main")).drop("main")
-    others = unsettled.select("token", F.col("id").alias("b"), F.col("size").alias("size_b"),
-                              F.col("component").alias("component_b"))
-    more = _ordered(apart.join(others, "token").where((F.col("component") != F.col("component_b")) & _sizes_fit()))
-    more = store_and_read(spark, _possible(more, nodes).join(pairs, ["a", "b"], "left_anti"), fresh_dir(spark, "pairs"))
-    release_shuffles(spark)
+    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    unsettled = placed.groupBy("first").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
+    placed = placed.join(unsettled.where(F.col("least") != F.col("most")).select("first", "n"), "first")
+    small = placed.where(F.col("n") <= all_pairs_up_to)
+    others = small.select("first", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
+    more = small.join(others, "first").where(
+        (F.col("id") < F.col("b")) & (F.col("component") != F.col("component_b")) & _sizes_fit())
+    more = _possible(_ordered(more), nodes).unionByName(
+        _possible_in_large_groups(placed.where(F.col("n") > all_pairs_up_to), nodes))
+    more = store_and_read(spark, more.distinct().join(pairs, ["a", "b"], "left_anti"), fresh_dir(spark, "pairs"))
     more_links = store_and_read(spark, _linked(more, texts), fresh_dir(spark, "linked"))
     if not more_links.isEmpty():
         found = connected_components(links.unionByName(more_links))
@@ -320,7 +360,7 @@ def _mark_shared(rows: pd.DataFrame) -> pd.DataFrame:
     starts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1]))) if len(token) else np.empty(0, dtype=int)
     sizes = np.diff(np.append(starts, len(token)))
     first, keep = np.repeat(member[starts], sizes), np.repeat(sizes, sizes) > 1
-    return pd.DataFrame({"token": token[keep], "member": member[keep], "first": first[keep]})
+    return pd.DataFrame({"member": member[keep], "first": first[keep]}).drop_duplicates()
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
