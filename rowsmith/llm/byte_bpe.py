@@ -34,9 +34,9 @@ from rowsmith.sources.tables import read_table
 # Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text that a task encodes together.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 3_000_000
 # Known pieces of text a worker keeps.
-MAX_KNOWN = 600_000
+MAX_KNOWN = 300_000
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
