@@ -85,13 +85,19 @@ def read_page(page: str) -> list[tuple[str, int, list[str]]]:
     and ("", 0, []) where a block ends."""
     steps: list[tuple[str, int, list[str]]] = []
     open_tags: list[tuple[str, str]] = []  # containers with the zone that holds inside them
-    zone, in_main, main_seen = "text", 0, False
+    zone, in_main = "text", 0
+    marked: list[tuple[str, list[int]]] = []  # outermost main elements with the words of running text in them
+    outside = 0
     for token in _TOKENS.finditer(page):
         text = token["text"]
         if text is not None:
             text = html.unescape(text)
-            steps.append((zone if in_main or zone != "text" else "beside", len(text.split()), [text]))
-            main_seen |= bool(in_main) and not text.isspace()
+            n = len(text.split())
+            steps.append((zone if in_main or zone != "text" else "beside", n, [text]))
+            if zone == "text" and in_main:
+                marked[-1][1][0] += n
+            elif zone == "text":
+                outside += n
             continue
         if token["tag"] is None:
             continue
@@ -112,10 +118,14 @@ def read_page(page: str) -> list[tuple[str, int, list[str]]]:
                         break
         elif not token["attributes"].endswith("/"):
             open_tags.append((tag, zone))
-            in_main += tag in _MAIN
+            if tag in _MAIN:
+                if not in_main:
+                    marked.append((tag, [0]))
+                in_main += 1
             if zone == "text":
                 zone = _zone(tag, token["attributes"], in_main)
-    if not main_seen:  # without a marked article, text outside one means nothing
+    # Comments and teasers are often marked as articles too; one with less text than stands outside is no main region.
+    if not any(n and (tag == "main" or n >= outside) for tag, (n,) in marked):
         steps = [("text", *rest) if name == "beside" else (name, *rest) for name, *rest in steps]
     return steps
 
