@@ -3,7 +3,8 @@
 A page is read as one sequence of tags and words.  Words score by where they stand: above
 zero in running text, below zero in menus, adverts, comments and the like; tags score below
 zero.  One linear scan finds the contiguous region with the largest sum, which is the
-article.  Blocks of the region that stand in a menu, advert or other such zone are left out.
+article.  Blocks of the region that stand in a menu, advert or other such zone are left out;
+inside the article they cost nothing, so that a long one does not cut off what lies behind it.
 
 The weights come from labelled pages: ``LABELLED_PAGES`` holds small invented layouts with
 their main blocks, and ``fit_weights`` learns from any other list of the same form.
@@ -19,6 +20,7 @@ import html
 import math
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pandas as pd
@@ -80,54 +82,75 @@ LABELLED_PAGES = [
 ]
 
 
-def read_page(page: str) -> list[tuple[str, int, list[str]]]:
-    """The page as steps: (tag name, 0, []) for a tag, (zone, words, [text]) for a run of text,
-    and ("", 0, []) where a block ends."""
-    steps: list[tuple[str, int, list[str]]] = []
-    open_tags: list[tuple[str, str]] = []  # containers with the zone that holds inside them
-    zone, in_main = "text", 0
-    marked: list[tuple[str, list[int]]] = []  # outermost main elements with the words of running text in them
-    outside = 0
+@dataclass(eq=False)
+class _Part:
+    """An element that holds others: its steps, the words of running text in it, and those close to it."""
+
+    tag: str
+    start: int
+    end: int | None = None
+    words: int = 0
+    close_words: float = 0.0
+
+
+def read_page(page: str) -> list[tuple[str, int, list[str], str]]:
+    """The page as steps: (tag name, 0, [], within) for a tag, (zone, words, [text], within) for
+    a run of text, and ("", 0, [], "") where a block ends.
+
+    ``within`` is the zone around a step of the main region, and empty outside of it.  The main
+    region is what the page marks as such, or else the element whose paragraphs have most words.
+    """
+    steps: list[tuple[str, int, list[str], str]] = []
+    parts = [_Part("", 0)]
+    open_tags = [("", "text", parts[0])]  # containers with the zone that holds around them
+    marked: list[_Part] = []  # outermost main elements
+    zone, in_main, outside = "text", 0, 0
     for token in _TOKENS.finditer(page):
         text = token["text"]
         if text is not None:
             text = html.unescape(text)
             n = len(text.split())
-            steps.append((zone if in_main or zone != "text" else "beside", n, [text]))
-            if zone == "text" and in_main:
-                marked[-1][1][0] += n
-            elif zone == "text":
-                outside += n
+            steps.append((zone if in_main or zone != "text" else "beside", n, [text], zone))
+            if zone == "text":
+                if in_main:
+                    marked[-1].words += n
+                else:
+                    outside += n
+                # Paragraphs may each have an element of their own, so the one around it gets half.
+                open_tags[-1][2].close_words += n
+                open_tags[-2 if len(open_tags) > 1 else -1][2].close_words += n / 2
             continue
         if token["tag"] is None:
             continue
         tag = token["tag"].lower()
         if tag in _BLOCKS:
-            steps.append(("", 0, []))
+            steps.append(("", 0, [], ""))
         elif tag == "br":
-            steps.append((zone, 0, [" "]))
-        steps.append((tag, 0, []))
-        if tag not in _CONTAINERS:
-            continue
-        if token["close"]:
-            if any(name == tag for name, _ in open_tags):
-                while True:
-                    name, zone = open_tags.pop()
-                    in_main -= name in _MAIN
-                    if name == tag:
-                        break
-        elif not token["attributes"].endswith("/"):
-            open_tags.append((tag, zone))
+            steps.append((zone, 0, [" "], zone))
+        if tag in _CONTAINERS and not token["close"] and not token["attributes"].endswith("/"):
+            parts.append(_Part(tag, len(steps)))
+            open_tags.append((tag, zone, parts[-1]))
             if tag in _MAIN:
                 if not in_main:
-                    marked.append((tag, [0]))
+                    marked.append(parts[-1])
                 in_main += 1
             if zone == "text":
                 zone = _zone(tag, token["attributes"], in_main)
+        steps.append((tag, 0, [], zone))
+        if token["close"] and tag in _CONTAINERS and any(name == tag for name, *_ in open_tags):
+            while True:
+                name, zone, part = open_tags.pop()
+                part.end = len(steps)
+                in_main -= name in _MAIN
+                if name == tag:
+                    break
     # Comments and teasers are often marked as articles too; one with less text than stands outside is no main region.
-    if not any(n and (tag == "main" or n >= outside) for tag, (n,) in marked):
-        steps = [("text", *rest) if name == "beside" else (name, *rest) for name, *rest in steps]
-    return steps
+    proven = any(part.words and (part.tag == "main" or part.words >= outside) for part in marked)
+    region = bytearray(len(steps))
+    for part in marked if proven else [max(parts, key=lambda part: part.close_words)]:
+        region[part.start:part.end] = b"\1" * len(region[part.start:part.end])
+    return [("text" if name == "beside" and not proven else name, n, text, within if inside else "")
+            for (name, n, text, within), inside in zip(steps, region)]
 
 
 def _zone(tag: str, attributes: str, in_main: int) -> str:
@@ -143,9 +166,9 @@ def _zone(tag: str, attributes: str, in_main: int) -> str:
     return "text"
 
 
-def _blocks(steps: list[tuple[str, int, list[str]]], keep=lambda zone: True) -> list[str]:
+def _blocks(steps: list[tuple[str, int, list[str], str]], keep=lambda zone: True) -> list[str]:
     blocks: list[list[str]] = [[]]
-    for name, _, text in steps:
+    for name, _, text, _ in steps:
         if not name:
             blocks.append([])
         elif text and keep(name):
@@ -163,13 +186,13 @@ def fit_weights(labelled: list[tuple[str, set[str]]]) -> tuple[dict[str, float],
     words: dict[str, list[float]] = defaultdict(lambda: [0.5, 0.5])
     tags: dict[str, list[float]] = defaultdict(lambda: [1.0, 1.0])
     for page, main in labelled:
-        block: list[tuple[str, int, list[str]]] = []
-        for step in [*read_page(page), ("", 0, [])]:
+        block: list[tuple[str, int, list[str], str]] = []
+        for step in [*read_page(page), ("", 0, [], "")]:
             if step[0]:
                 block.append(step)
                 continue
             inside = bool(set(_blocks(block)) & main)
-            for name, n, text in block:
+            for name, n, text, _ in block:
                 (words if text else tags)[name][inside] += n if text else 1
             block = []
     return ({zone: math.log(inside / outside) for zone, (outside, inside) in words.items()},
@@ -189,7 +212,9 @@ def main_text(page: str | None, weights: tuple[dict[str, float], dict[str, float
     steps = read_page(page)
     best = total = 0.0
     start = first = last = 0
-    for k, (name, n, text) in enumerate(steps):
+    for k, (name, n, text, within) in enumerate(steps):
+        if within and words.get(within, -1.0) <= 0:
+            continue  # left out below, however long it is
         total += n * words.get(name, -1.0) if text else tags.get(name, -0.1) if name else 0.0
         if total <= 0:
             total, start = 0.0, k + 1
