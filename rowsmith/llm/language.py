@@ -13,6 +13,7 @@ step leads to where a new phrase starts and is marked; so all texts of a batch,
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +72,7 @@ class LanguageModel:
     """Languages with one step table each, stored one after the other, and the shared alphabet."""
 
     languages: list[str]
-    symbol_of: np.ndarray  # by code point; the last entry stands for all beyond
+    symbol_of: np.ndarray  # by code point
     n_symbols: int
     steps: np.ndarray
     roots: np.ndarray
@@ -80,14 +81,13 @@ class LanguageModel:
     def fit(cls, samples: dict[str, str]) -> LanguageModel:
         """Learn from one text per language."""
         languages = sorted(samples)
-        letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha() and ord(c) < 0x10000})
+        letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
         number = {c: k + 2 for k, c in enumerate(letters)}
-        symbol_of = np.zeros(0x10001, dtype=np.uint16)
-        for code in range(0x10000):
+        symbol_of = np.zeros(sys.maxunicode + 1, dtype=np.uint16)
+        for code in range(len(symbol_of)):
             c = chr(code)
             if c.isalpha():
                 symbol_of[code] = number.get(c.lower()[0], _OTHER_LETTER)
-        symbol_of[0x10000] = _OTHER_LETTER
         n = len(letters) + 2
         tables, roots, size = [], [], 0
         for language in languages:
@@ -111,9 +111,7 @@ class LanguageModel:
         ``und`` with score 0; ties go to the first language in alphabetical order.
         """
         joined = [symbols(t, self.symbol_of) for t in texts]
-        known_letters = np.array([bool((s > _GAP).any()) for s in joined], dtype=bool)
-        has_letter = known_letters | np.array([not k and any(c.isalpha() for c in t)
-                                               for k, t in zip(known_letters, texts)], dtype=bool)
+        has_letter = np.array([bool((s > _GAP).any()) for s in joined], dtype=bool)
         phrases = self._phrases([without_repeated_gaps(s) for s in joined])
         if not self.languages:
             return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
@@ -152,7 +150,7 @@ class LanguageModel:
 
 def symbols(text: str, symbol_of: np.ndarray) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    return symbol_of[np.minimum(codes, 0x10000)]
+    return symbol_of[codes]
 
 
 def without_repeated_gaps(found: np.ndarray) -> np.ndarray:
