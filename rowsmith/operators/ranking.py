@@ -103,3 +103,34 @@ def position_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
         joined = numbered.join(offsets, [*part, b])
     extra = [] if fallback else list(helpers)
     return joined.withColumn(name, (F.col(off) + F.col(local)).cast("bigint")).drop(b, local, off, *extra)
+
+
+def range_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], path: str,
+                    name: str = "pos", size_name: str | None = None) -> DataFrame:
+    """1-based position of each row inside its ``keys`` group in ``order_by`` order, from one range shuffle.
+
+    Rows are dealt by range over (keys, order) and stored at ``path`` in that order, so
+    partitions hold equal shares whatever the sizes of the groups are: a group with most of
+    the rows lies in many of them.  A row's place in the whole table is its place in its
+    partition plus the sizes of the partitions before it; subtracting the place of its
+    group's first row gives the position.  The order must be total for a stable answer, and
+    null keys form one group.  ``size_name`` also adds the number of rows of the group.
+    """
+    spark = df.sparkSession
+    order = [*[F.col(k).asc_nulls_first() for k in keys], *order_by]
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition's number above bit 33 and the row's place in it below.
+    dealt.withColumn("_rp_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(path)
+    placed = spark.read.parquet(path).withColumn("_rp_part", F.shiftright("_rp_id", 33))
+    sizes = placed.groupBy("_rp_part").agg(F.count(F.lit(1)).alias("_rp_n"))
+    before = Window.orderBy("_rp_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_rp_part", F.coalesce(F.sum("_rp_n").over(before), F.lit(0)).alias("_rp_start"))
+    # One row per written partition, so this side's size is bounded by the number of tasks.
+    placed = placed.join(F.broadcast(starts), "_rp_part").withColumn(
+        "_rp_at", F.col("_rp_start") + F.col("_rp_id").bitwiseAND((1 << 33) - 1))
+    groups = placed.groupBy(*keys).agg(F.min("_rp_at").alias("_rp_first"), F.count(F.lit(1)).alias("_rp_size"))
+    joined = _null_safe_join(placed, groups, keys) if keys else placed.crossJoin(groups)
+    added = {name: F.col("_rp_at") - F.col("_rp_first") + 1}
+    if size_name:
+        added[size_name] = F.col("_rp_size")
+    return joined.select(*df.columns, *[value.alias(new) for new, value in added.items()])
