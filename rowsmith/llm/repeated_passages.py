@@ -18,7 +18,7 @@ for each one, so suffixes are thinned out first, without losing a match:
    compared one by one, by digests, with the strings of the same core.
 
 Copies of a suffix within a run travel as one, so a passage that a third of all documents
-share adds one suffix per run.  Matches never cross documents.  A null text counts as
+share adds one suffix per run.  Texts and runs travel compressed.  Matches never cross documents.  A null text counts as
 empty; texts under 200 bytes are kept whole.  Rows with equal ids stay apart, and repeated
 rows are copies of each other.
 """
@@ -34,10 +34,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rowsmith.llm.components import release_shuffles
 from rowsmith.operators.custom import ship_package
 from rowsmith.session import fresh_dir
-from rowsmith.sinks.tables import store_and_read
 from rowsmith.sources.tables import read_table
 
 LENGTH = 200
@@ -50,6 +51,19 @@ MERGED_BYTES = 8 << 20
 RUN_BYTES = 4 << 20
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back; the shuffles that made it may go."""
+    path = fresh_dir(df.sparkSession, f"passage-{name}")
+    df.write.option("compression", "zstd").parquet(path)
+    release_shuffles(df.sparkSession)
+    return df.sparkSession.read.parquet(path)
+
+
+@F.pandas_udf(T.BinaryType())
+def _deflate(body: pd.Series) -> pd.Series:
+    return body.map(lambda text: zlib.compress(text, 1))
+
+
 @lru_cache(maxsize=1)
 def _hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A number per byte value, and the powers of a base and of its inverse modulo 2 ** 64."""
@@ -184,7 +198,7 @@ _MERGED = "row long, first long, last long, core long, whole boolean, body binar
 
 
 def _sorted_runs(parts: int):
-    """Turn rows (row, body, anchors) into front-coded runs, one per group of texts and part.
+    """Turn rows (row, packed body, anchors) into front-coded runs, one per group of texts and part.
 
     ``marks`` holds row, first, last, core and the number of copies of each suffix.  Copies
     beyond the first are known to repeat and go along with an empty run, to any part.
@@ -203,8 +217,7 @@ def _sorted_runs(parts: int):
                 dealt.setdefault(zlib.crc32(text[:LENGTH]) % parts, []).append(latest)
                 before = text
         rows = [(part, np.array([(*mark, n) for _, mark, n in own], dtype="<i8").tobytes(),
-                 *[x if isinstance(x, bytes) else x.tobytes() for x in front_code([text for text, _, _ in own])])
-                for part, own in dealt.items()]
+                 *[zlib.compress(x, 1) for x in front_code([text for text, _, _ in own])]) for part, own in dealt.items()]
         if copies:
             rows.append((copies[0][0] % parts, np.array(copies, dtype="<i8").tobytes(), b"", b"", b""))
         yield pd.DataFrame(rows, columns=["part", "marks", "shared", "lengths", "rests"])
@@ -212,7 +225,8 @@ def _sorted_runs(parts: int):
     def runs(batches):
         held, size = [], 0
         for batch in batches:
-            for row, body, anchors in zip(batch["row"], batch["body"], batch["anchors"]):
+            for row, packed, anchors in zip(batch["row"], batch["packed"], batch["anchors"]):
+                body = zlib.decompress(packed)
                 for first, last, core in anchors.reshape(-1, 3).tolist():
                     held.append((body[first:last + LENGTH], row, first, last, core))
                     size += len(held[-1][0])
@@ -235,8 +249,8 @@ def _merge_part(runs: pd.DataFrame) -> pd.DataFrame:
     marks = [m for m, rests in zip(marks, runs["rests"]) if rests]
     if not marks:
         return known
-    coded = [read_front_coded(np.frombuffer(a, dtype="<i4"), np.frombuffer(b, dtype="<i4"), rests)
-             for a, b, rests in zip(runs["shared"], runs["lengths"], runs["rests"]) if rests]
+    coded = [read_front_coded(*[np.frombuffer(zlib.decompress(x), dtype="<i4") for x in (shared, lengths)], zlib.decompress(rests))
+             for shared, lengths, rests in zip(runs["shared"], runs["lengths"], runs["rests"]) if rests]
     sources, shared, texts = zip(*merge_runs(coded))
     sources, shared = np.array(sources), np.array([*shared, 0])
     lengths = np.array([len(text) for text in texts])
@@ -255,16 +269,14 @@ def repeated_starts(bodies: DataFrame) -> DataFrame:
 
     Returns row, first and last: every place from first to last starts such a string.
     """
-    spark = bodies.sparkSession
     ship_package(bodies)
-    anchors = store_and_read(spark, bodies.mapInPandas(_anchors_of_rows, "row long, first long, last long, core long"),
-                             fresh_dir(spark, "passage-anchors"))
+    anchors = _stored(bodies.mapInPandas(_anchors_of_rows, "row long, first long, last long, core long"), "anchors")
     shared = anchors.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    found = anchors.join(shared, "core", "left_semi").groupBy("row").agg(
-        F.flatten(F.collect_list(F.array("first", "last", "core"))).alias("anchors"))
+    found = _stored(anchors.join(shared, "core", "left_semi").groupBy("row").agg(
+        F.flatten(F.collect_list(F.array("first", "last", "core"))).alias("anchors")), "candidates")
     parts = (bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // MERGED_BYTES + 1
-    merged = bodies.join(found, "row").mapInPandas(_sorted_runs(parts), _RUN).groupBy("part").applyInPandas(_merge_part, _MERGED)
-    merged = store_and_read(spark, merged, fresh_dir(spark, "passage-suffixes"))
+    runs = bodies.select("row", _deflate("body").alias("packed")).join(found, "row").mapInPandas(_sorted_runs(parts), _RUN)
+    merged = _stored(runs.groupBy("part").applyInPandas(_merge_part, _MERGED), "suffixes")
 
     # The ends of passages: single strings of suffixes that don't repeat as a whole.
     open_ends = merged.where("not whole")
@@ -285,19 +297,17 @@ def without_repeats(texts: DataFrame, column: str = "text") -> DataFrame:
     These are n_bytes (before), n_removed and n_spans (maximal removed stretches); columns
     of these names are replaced.
     """
-    spark = texts.sparkSession
     texts = texts.drop("n_bytes", "n_removed", "n_spans")
     own = F.struct(*[c for c in texts.columns if c != column]) if len(texts.columns) > 1 else F.lit(None).cast("string")
-    stored = store_and_read(spark, texts.select(
-        F.monotonically_increasing_id().alias("row"), own.alias("own"),
-        F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias("body")), fresh_dir(spark, "passage-texts"))
+    stored = _stored(texts.select(F.monotonically_increasing_id().alias("row"), own.alias("own"),
+                                  F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias("body")), "texts")
     starts = repeated_starts(stored.select("row", "body"))
-    spans = starts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    spans = _stored(starts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "spans")
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(body: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def cut(packed: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, starts, ends in zip(body, first, last):
+        for text, starts, ends in zip(map(zlib.decompress, packed), first, last):
             kept, at, spans = [], 0, 0
             if starts is not None and len(starts):
                 ends = np.maximum.accumulate(np.asarray(ends)) + LENGTH
@@ -306,12 +316,13 @@ def without_repeats(texts: DataFrame, column: str = "text") -> DataFrame:
                     kept.append(text[at:begin])
                     at, spans = end, spans + 1
             left = b"".join([*kept, text[at:]])
-            rows.append((left, len(text) - len(left), spans))
-        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+            rows.append((left, len(text), len(text) - len(left), spans))
+        return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = stored.join(spans, "row", "left").withColumn("_cut", cut("body", "spans.first", "spans.last"))
+    packed = stored.select("row", "own", _deflate("body").alias("packed"))
+    found = packed.join(spans, "row", "left").withColumn("_cut", cut("packed", "spans.first", "spans.last"))
     columns = [F.col("_cut.kept").alias(c) if c == column else F.col("own")[c].alias(c) for c in texts.columns]
-    return found.select(*columns, F.octet_length("body").cast("long").alias("n_bytes"), "_cut.n_removed", "_cut.n_spans")
+    return found.select(*columns, "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
