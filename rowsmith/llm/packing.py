@@ -38,7 +38,7 @@ END_OF_DOCUMENT = 0
 # Pieces of one length are numbered in this many independent shares, plus one per million pieces.
 NUMBERING_SHARES = 256
 GROUP_CHARS = 3_000_000
-MAX_KNOWN = 300_000
+MAX_KNOWN = 600_000
 
 # Texts with these go to the tokenizer whole: Python takes the first four as white space,
 # and lower-cases the last by its place in a word.
