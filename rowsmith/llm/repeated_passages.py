@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsmith.llm.components import release_shuffles
 from rowsmith.operators.custom import ship_package
 from rowsmith.session import fresh_dir
 from rowsmith.sources.tables import read_table
@@ -51,12 +50,29 @@ MERGED_BYTES = 8 << 20
 RUN_BYTES = 4 << 20
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back; the shuffles that made it may go."""
-    path = fresh_dir(df.sparkSession, f"passage-{name}")
-    df.write.option("compression", "zstd").parquet(path)
-    release_shuffles(df.sparkSession)
-    return df.sparkSession.read.parquet(path)
+class _Stored:
+    """A step's rows, written to a new folder of the shared storage and read back as ``rows``.
+
+    Shuffles that only this step needed are removed with it, as several steps of the size
+    of the texts follow each other.  ``remove`` deletes the folder when no later step reads it.
+    """
+
+    def __init__(self, df: DataFrame, name: str) -> None:
+        self._spark = df.sparkSession
+        self._path = fresh_dir(self._spark, f"passage-{name}")
+        cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self._spark.conf.get(cleanup, "false")
+        self._spark.conf.set(cleanup, "true")
+        try:
+            df.write.mode("errorifexists").option("compression", "zstd").parquet(self._path)
+        finally:
+            self._spark.conf.set(cleanup, before)
+        self.rows = self._spark.read.parquet(self._path)
+
+    def remove(self) -> None:
+        context = self._spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @F.pandas_udf(T.BinaryType())
@@ -217,7 +233,7 @@ def _sorted_runs(parts: int):
                 dealt.setdefault(zlib.crc32(text[:LENGTH]) % parts, []).append(latest)
                 before = text
         rows = [(part, np.array([(*mark, n) for _, mark, n in own], dtype="<i8").tobytes(),
-                 *[zlib.compress(x, 1) for x in front_code([text for text, _, _ in own])]) for part, own in dealt.items()]
+                 *[zlib.compress(x) for x in front_code([text for text, _, _ in own])]) for part, own in dealt.items()]
         if copies:
             rows.append((copies[0][0] % parts, np.array(copies, dtype="<i8").tobytes(), b"", b"", b""))
         yield pd.DataFrame(rows, columns=["part", "marks", "shared", "lengths", "rests"])
@@ -270,13 +286,15 @@ def repeated_starts(bodies: DataFrame) -> DataFrame:
     Returns row, first and last: every place from first to last starts such a string.
     """
     ship_package(bodies)
-    anchors = _stored(bodies.mapInPandas(_anchors_of_rows, "row long, first long, last long, core long"), "anchors")
-    shared = anchors.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    found = _stored(anchors.join(shared, "core", "left_semi").groupBy("row").agg(
+    anchors = _Stored(bodies.mapInPandas(_anchors_of_rows, "row long, first long, last long, core long"), "anchors")
+    shared = anchors.rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    found = _Stored(anchors.rows.join(shared, "core", "left_semi").groupBy("row").agg(
         F.flatten(F.collect_list(F.array("first", "last", "core"))).alias("anchors")), "candidates")
+    anchors.remove()
     parts = (bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // MERGED_BYTES + 1
-    runs = bodies.select("row", _deflate("body").alias("packed")).join(found, "row").mapInPandas(_sorted_runs(parts), _RUN)
-    merged = _stored(runs.groupBy("part").applyInPandas(_merge_part, _MERGED), "suffixes")
+    runs = bodies.select("row", _deflate("body").alias("packed")).join(found.rows, "row").mapInPandas(_sorted_runs(parts), _RUN)
+    merged = _Stored(runs.groupBy("part").applyInPandas(_merge_part, _MERGED), "suffixes").rows
+    found.remove()
 
     # The ends of passages: single strings of suffixes that don't repeat as a whole.
     open_ends = merged.where("not whole")
@@ -299,10 +317,10 @@ def without_repeats(texts: DataFrame, column: str = "text") -> DataFrame:
     """
     texts = texts.drop("n_bytes", "n_removed", "n_spans")
     own = F.struct(*[c for c in texts.columns if c != column]) if len(texts.columns) > 1 else F.lit(None).cast("string")
-    stored = _stored(texts.select(F.monotonically_increasing_id().alias("row"), own.alias("own"),
-                                  F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias("body")), "texts")
+    stored = _Stored(texts.select(F.monotonically_increasing_id().alias("row"), own.alias("own"),
+                                  F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias("body")), "texts").rows
     starts = repeated_starts(stored.select("row", "body"))
-    spans = _stored(starts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "spans")
+    spans = _Stored(starts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "spans").rows
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(packed: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
