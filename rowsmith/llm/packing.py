@@ -82,6 +82,10 @@ class WordEncoder:
             known.update(zip(words, [raw[a:b] for a, b in zip([0, *stops], stops)], strict=True))
         known.update([(run, known[run[:-1]] + known[run[-1]]) for run in marked])
 
+    def forget(self) -> None:
+        """Free the known runs; they are learned again as texts need them."""
+        self._known = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         runs = [unicodedata.normalize("NFC", text).lower().split() for text in texts]
@@ -120,6 +124,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, id_column: str =
                     for k in range(-(-len(ids) // (4 * capacity)))]
             pieces = pd.DataFrame(rows, columns=[id_column, "piece", "start", "ids"])
             yield pieces.assign(length=pieces["ids"].map(len) // 4)[[id_column, "piece", "start", "length", "ids"]]
+        word_encoder(tokenizer_path).forget()  # workers live on and serve other steps
 
     return documents.mapInPandas(run, f"`{id_column}` {kind}, piece int, start long, length long, ids binary")
 
