@@ -189,7 +189,8 @@ def identify(documents: DataFrame, model: LanguageModel, column: str = "text") -
                  for part in groups_of_texts([texts.to_frame("text")], "text", GROUP_CHARS)]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
-    found = documents.withColumn("_found", predict(column))
+    # Marked as not repeatable, so that a filter on the result doesn't run it a second time.
+    found = documents.withColumn("_found", predict.asNondeterministic()(column))
     return found.select(*documents.columns, "_found.lang_pred", "_found.score")
 
 
