@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import pandas as pd
 
@@ -152,10 +153,6 @@ class MapReduceCounts:
         return counts
 
 
-def _python_type_schema(schema: str) -> list[str]:
-    return [part.strip().split()[0] for part in schema.split(",")]
-
-
 def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
                reduce_fn: Callable[[pd.DataFrame], pd.DataFrame], keys: Sequence[str], pair_schema: str,
                finalize: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
@@ -172,7 +169,7 @@ def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
     ship_package(df)
     ship_functions(map_fn, reduce_fn, finalize)
     counts = MapReduceCounts()
-    pair_cols = _python_type_schema(pair_schema)
+    pair_cols = T.StructType.fromDDL(pair_schema).names
     observed = df.observe(counts.input, F.count(F.lit(1)).alias("rows"))
 
     def map_and_combine(batches):

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import normalized_email
 from rowsmith.operators import documents, ranking, summaries
+from rowsmith.operators.links import connected_groups, link_by_shared_keys
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.tables import copy_table, store_and_read
 from rowsmith.sources.documents import scan_documents, write_documents
@@ -137,6 +138,34 @@ def read_game_documents_json(spark: SparkSession, folder: str, out_dir: str | No
         "rating", "game_master", "speed_demon") else "string").alias(c) for c in GAME_COLUMNS])
 
 
+def merge_persons(contacts: DataFrame) -> DataFrame:
+    """One document per person, from contact documents that describe the same people.
+
+    Documents are linked when both names and the e-mail address or the first phone number
+    agree, white space around them and letter case aside; links chain.  The merged document
+    has the group's smallest _id and takes each field from the first document that has it.
+    """
+    def plain(name: str) -> Column:
+        text = F.lower(F.regexp_replace(F.col(name), r"^\s+|\s+$", ""))
+        return F.when(text != "", text)
+
+    def match_key(name: str) -> Column:
+        fields = [plain("first_name"), plain("last_name"), plain(name)]
+        return F.when(fields[0].isNotNull() & fields[1].isNotNull() & fields[2].isNotNull(),
+                      F.struct(*[field.alias(f"f{i}") for i, field in enumerate(fields)]))
+
+    groups = connected_groups(link_by_shared_keys(contacts, "_id", [match_key("email"), match_key("phone1")]))
+    people = contacts.join(groups.withColumnRenamed("node", "_id"), "_id", "left").withColumn("root", F.coalesce("root", "_id"))
+    fields = [c for c in contacts.columns if c != "_id"]
+    first = {c: F.min(F.when(F.col(c).isNotNull(), F.struct("_id", F.col(c).alias("value"))))["value"].alias(c) for c in fields}
+    return people.groupBy("root").agg(F.count(F.lit(1)).alias("documents"), *first.values()).withColumnRenamed("root", "_id")
+
+
+def merge_person_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact documents merged into one per person, with the number of documents of each."""
+    return merge_persons(read_table(spark, folder, "contacts"))
+
+
 def copy_tables(spark: SparkSession, folder: str, out_dir: str | None = None,
                 tables: tuple[str, ...] = ("contacts", "games")) -> DataFrame:
     """Copy tables to a new folder under the same names and audit the row counts."""
@@ -230,3 +259,15 @@ SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email, count(*) A
 FROM contacts WHERE email SIMILAR TO '(.|\\n)*\\S(.|\\n)*'
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+MERGE_PERSON_CONTACTS_SQL = f"""
+WITH RECURSIVE plain AS (
+  SELECT _id, nullif(lower(trim(first_name)), '') AS f, nullif(lower(trim(last_name)), '') AS l,
+         nullif(lower(trim(email)), '') AS e, nullif(lower(trim(phone1)), '') AS p FROM contacts),
+links AS (SELECT a._id AS a, b._id AS b FROM plain a JOIN plain b ON a.f = b.f AND a.l = b.l AND (a.e = b.e OR a.p = b.p)),
+reached AS (SELECT _id AS a, _id AS b FROM contacts UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+person AS (SELECT a AS _id, min(b) AS root FROM reached GROUP BY 1)
+SELECT root AS _id, count(*) AS documents,
+       {", ".join(f"arg_min({c}, c._id) FILTER ({c} IS NOT NULL) AS {c}" for c in CONTACT_COLUMNS[1:])}
+FROM contacts c JOIN person USING (_id) GROUP BY root
+"""

@@ -9,10 +9,15 @@ counts, so they do not depend on how rows are split into partials.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators import ranking, records, summaries
+from rowsmith.operators.ordered import scan_groups
 from rowsmith.session import fresh_dir
 from rowsmith.sinks.tables import cluster_table, store_and_read, store_split
 from rowsmith.sources.tables import read_table
@@ -126,6 +131,36 @@ def dedupe_quotes(spark: SparkSession, folder: str, out_dir: str | None = None)
     return store_split(spark, flagged, path, "kept").select(*QUOTE_COLUMNS, "kept")
 
 
+def largest_fall(days: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whole-group function: the largest fall of one symbol, from its days in date order.
+
+    Only the highest price so far and the largest fall are kept between frames.
+    """
+    top, top_date, best = 0.0, None, None
+    for frame in days:
+        price, date = frame["price"].to_numpy(), frame["date"].to_numpy()
+        tops = np.maximum.accumulate(np.append(top, price))
+        risen = np.maximum.accumulate(np.where(price > tops[:-1], np.arange(len(price)), -1))
+        fall = 1 - price / tops[1:]
+        low = int(np.argmax(fall))
+        if best is None or fall[low] > best[1]:
+            best = (frame["stock_symbol"].iloc[0], fall[low], date[risen[low]] if risen[low] >= 0 else top_date, date[low])
+        top, top_date = tops[-1], date[risen[-1]] if risen[-1] >= 0 else top_date
+    yield pd.DataFrame([best], columns=["stock_symbol", "fall", "peak_date", "low_date"])
+
+
+def largest_price_fall(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest fall of the adjusted close from an earlier day per symbol, with both days.
+
+    Ties go to the earlier low, then to the earlier peak.  Days without a price above 0 are skipped.
+    """
+    price = F.col("stock_price_adj_close")
+    days = unique_quotes(_quotes(spark, folder)).where((price > 0) & (price < float("inf"))).select(
+        "stock_symbol", "date", price.alias("price"))
+    return scan_groups(days, ["stock_symbol"], ["date"], largest_fall,
+                       "stock_symbol string, fall double, peak_date date, low_date date")
+
+
 def cluster_quotes(spark: SparkSession, folder: str, symbol: str = LOOKUP_SYMBOL,
                    min_volume: int = LOOKUP_MIN_VOLUME, out_dir: str | None = None) -> DataFrame:
     """Rewrite quotes range-clustered and sorted on (symbol, volume), then look one up.
@@ -256,3 +291,13 @@ FROM ({DEDUPE_QUOTES_SQL}) WHERE kept AND isfinite(stock_price_close)
 CLUSTER_QUOTES_SQL = """
 SELECT * FROM quotes WHERE stock_symbol = 'NAN' AND stock_volume >= 1000000
 """
+
+LARGEST_PRICE_FALL_SQL = f"""
+WITH days AS (SELECT stock_symbol, date, stock_price_adj_close AS price FROM ({DEDUPE_QUOTES_SQL})
+              WHERE kept AND stock_price_adj_close > 0 AND isfinite(stock_price_adj_close)),
+tops AS (SELECT *, max(price) OVER (PARTITION BY stock_symbol ORDER BY date) AS top FROM days),
+falls AS (SELECT *, 1 - price / top AS fall FROM tops
+          QUALIFY row_number() OVER (PARTITION BY stock_symbol ORDER BY 1 - price / top DESC, date) = 1)
+SELECT f.stock_symbol, f.fall, min(d.date) AS peak_date, f.date AS low_date
+FROM falls f JOIN days d ON d.stock_symbol = f.stock_symbol AND d.price = f.top AND d.date <= f.date GROUP BY 1, 2, 4
+"""

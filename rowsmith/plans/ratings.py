@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import ASCII_SPACE_RUN
 from rowsmith.operators import custom, distributions, joins, ranking, summaries
 from rowsmith.session import fresh_dir
-from rowsmith.sinks.tables import replace_table, store_and_read
+from rowsmith.sinks.catalog import Catalog
+from rowsmith.sinks.tables import store_and_read
 from rowsmith.sinks.text import write_tsv
 from rowsmith.sources.tables import read_table
+from rowsmith.sources.text import scan_headed
 
 log = logging.getLogger(__name__)
 
 TOP_MOVIES = 25
 TOP_USERS = 25
+TOP_PER_OCCUPATION = 10
 NTH_KS = (0, 1, 3, -3, 1000)
 
 
@@ -166,10 +169,35 @@ def export_movie_counts_tsv(spark: SparkSession, folder: str, out_dir: str | Non
 
 def replace_result_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store ratings per user under 'result', replace it with ratings per movie, read it back."""
-    root = out_dir or fresh_dir(spark, "named_tables")
-    replace_table(spark, ratings_per_user(spark, folder), root, "result")
-    replace_table(spark, ratings_per_movie(spark, folder), root, "result")
-    return spark.table("result")
+    catalog = Catalog(spark, out_dir or fresh_dir(spark, "named_tables"))
+    catalog.replace("result", ratings_per_user(spark, folder))
+    catalog.replace("result", ratings_per_movie(spark, folder))
+    return catalog.open("result")
+
+
+def import_headed_files(catalog: Catalog, files: dict[str, str], sep: str = "::") -> dict[str, int]:
+    """Store each folder of delimited files that name their own fields as a named collection.
+
+    ``files`` maps the collection's name to the folder.  Returns the documents imported per collection.
+    """
+    for name, path in files.items():
+        catalog.replace(name, scan_headed(catalog.spark, path, sep))
+    counts = {name: catalog.open(name).count() for name in files}
+    log.info("documents imported: %s", counts)
+    return counts
+
+
+def top_movies_by_occupation(catalog: Catalog, movies: DataFrame, k: int = TOP_PER_OCCUPATION) -> DataFrame:
+    """The most-rated movies of every occupation, from the stored collections ratings and users.
+
+    Every rating counts; those of unknown users belong to no occupation.  Ties at ``k`` stay.
+    """
+    users = catalog.open("users").select("user_id", F.col("occupation").cast("int").alias("occupation"))
+    rated = catalog.open("ratings").select("user_id", F.col("movie_id").cast("long").alias("movie_id")).join(users, "user_id")
+    counts = rated.groupBy("occupation", "movie_id").agg(F.count(F.lit(1)).alias("ratings"))
+    top = ranking.top_k_with_ties(counts, [F.col("ratings").desc()], k, ["occupation"])
+    return joins.lookup_join(top, movies.select("movie_id", "title"), "movie_id").select(
+        "occupation", "movie_id", "title", "ratings", F.col("rank").cast("int").alias("rank"))
 
 
 def title_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,3 +394,10 @@ SELECT CAST(movie_id AS VARCHAR) AS movie_id, title, coalesce(genres, '') AS gen
 """
 
 PROJECT_RATING_FIELDS_SQL = "SELECT movie_id, rating FROM ratings"
+
+TOP_MOVIES_PER_OCCUPATION_SQL = f"""
+SELECT occupation, movie_id, title, ratings, rank::INT AS rank FROM (
+  SELECT occupation, r.movie_id, count(*) AS ratings, rank() OVER (PARTITION BY occupation ORDER BY count(*) DESC) AS rank
+  FROM ratings r JOIN users USING (user_id) GROUP BY 1, 2)
+LEFT JOIN movies USING (movie_id) WHERE rank <= {TOP_PER_OCCUPATION}
+"""

@@ -139,15 +139,19 @@ NEWEST_FIRST_SCHEMA = T.StructType([
     T.StructField("pos", T.LongType())])
 
 
+def newest_first_order() -> list[Column]:
+    """Newest first; ties in time go to file_name, then line_no."""
+    return [F.col("epoch").desc(), F.col("file_name").asc(), F.col("line_no").asc()]
+
+
 def events_newest_first(events: DataFrame) -> DataFrame:
     """Each event with its 1-based position within its address, newest first.
 
-    Ties in time go to file_name then line_no.  Positions are assigned per
-    (address, hour) piece and shifted by the sizes of the newer pieces.
+    Events are dealt out by range in that order, so the events of a busy address lie in as
+    many tasks as their number asks for, however they are spread over time.
     """
-    order = [F.col("epoch").desc(), F.col("file_name").asc(), F.col("line_no").asc()]
-    bucket = -F.floor(F.col("epoch") / TIME_BLOCK_SECONDS)
-    ranked = ranking.position_within(events, ["ip"], order, bucket, "pos")
+    ranked = ranking.range_positions(events.select("ip", "epoch", "file_name", "line_no"), ["ip"], newest_first_order(),
+                                     fresh_dir(events.sparkSession, "ordered_events"))
     return ranked.select("ip", logs.instant(F.col("epoch")).alias("ts"), "file_name", "line_no", "pos")
 
 
@@ -155,8 +159,6 @@ def ip_events_newest_first(spark: SparkSession, folder: str, out_dir: str | None
     """Every valid event grouped by address, newest first, written as text ordered by
     address descending then position; the written rows are returned."""
     path = out_dir or fresh_dir(spark, "ip_events_newest_first")
-    # The positions plan reads the events twice (rows and piece sizes); both branches
-    # share the de-duplication shuffle, which Spark reuses instead of re-parsing.
     ranked = events_newest_first(_events(spark, folder))
     write_tsv(ranked, path, order_by=[F.col("ip").desc(), F.col("pos").asc()])
     return read_tsv(spark, path, NEWEST_FIRST_SCHEMA)

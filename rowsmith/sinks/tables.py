@@ -1,9 +1,7 @@
-"""Table sinks: stored results, named tables replaced in one step, clustered layouts, copies."""
+"""Table sinks: stored results, clustered layouts, copies."""
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +9,6 @@ from pyspark.sql import functions as F
 
 from rowsmith.sources.tables import table_path
 
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Write a new Parquet table; fails if the folder exists."""
     df.write.mode("errorifexists").parquet(path)
@@ -49,22 +44,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(target).isDirectory()
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
-    """Store ``df`` under ``name``, replacing any earlier table of that name.
-
-    The rows are written to a fresh version folder first; the name then moves to the
-    new folder in one catalog operation (a view over the version), so a reader sees
-    either the old or the new rows, never a half-written table.  Returns the folder.
-    """
-    if not _NAME.match(name):
-        raise ValueError(f"not a table name: {name!r}")
-    version = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
-    write_table(df, version)
-    escaped = version.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{escaped}`")
-    return version
-
-
 def cluster_table(df: DataFrame, path: str, keys: Sequence[str], n_files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``keys``.
 
@@ -76,13 +55,24 @@ def cluster_table(df: DataFrame, path: str, keys: Sequence[str], n_files: int |
 
 
 def copy_table(spark: SparkSession, src_folder: str, dst_folder: str, name: str) -> DataFrame:
-    """Copy one table file by file: each task rewrites one input split, so the copy keeps
-    the source's partitioning and row order (and with them any clustering).
-    Returns the copy as read from its new place."""
-    src = spark.read.parquet(table_path(src_folder, name))
-    dst = table_path(dst_folder, name)
-    src.write.mode("errorifexists").parquet(dst)
-    return spark.read.parquet(dst)
+    """Copy a table file by file, so that the copy has the source's files with their rows in
+    order, and with them any clustering.  Returns the copy as read from its new place.
+
+    Spark splits large files and joins small ones by size when it plans a read.  For the
+    copy the limits are raised until every file is one task, and restored afterwards.
+    """
+    source, target = table_path(src_folder, name), table_path(dst_folder, name)
+    largest = spark.read.parquet(source).agg(F.max("_metadata.file_size")).first()[0] or 1
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    saved = {key: spark.conf.get(key) for key in keys}
+    for key in keys:
+        spark.conf.set(key, str(largest))
+    try:
+        spark.read.parquet(source).write.mode("errorifexists").parquet(target)
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    return spark.read.parquet(target)
 
 
 def rows_by_file(spark: SparkSession, path: str) -> DataFrame:

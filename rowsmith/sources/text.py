@@ -45,6 +45,15 @@ def scan_delimited(spark: SparkSession, path: str, sep: str, names: Sequence[str
     return split_records(scan_lines(spark, path), sep, names)
 
 
+def scan_headed(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Records whose files name their own fields in the first line, every value text (empty: null).
+
+    Fields are split at ``sep``, which may be several characters, without quoting.  All
+    files of a folder must name the same fields.
+    """
+    return spark.read.csv(path, sep=sep, header=True, quote="", enforceSchema=False)
+
+
 def project_fields(lines: DataFrame, sep: str, picks: Mapping[str, tuple[int, str]], column: str = "line"
                    ) -> DataFrame:
     """Pick fields by 1-based position and type them; empty or unparsable fields are null."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import summaries
 from rowsmith.plans import prices as P
 from rowsmith.plans import quotes as Q
+from rowsmith.sinks.catalog import Catalog
 
 from frames import assert_same_rows, check_against_sql, rows_of_duck, rows_of_spark
 
@@ -17,6 +18,7 @@ CASES = [
     ("price_range_per_symbol_year", Q.price_range_per_symbol_year, Q.PRICE_RANGE_PER_SYMBOL_YEAR_SQL),
     ("rows_per_symbol", Q.rows_per_symbol, Q.ROWS_PER_SYMBOL_SQL),
     ("count_quotes", Q.count_quotes, Q.COUNT_QUOTES_SQL),
+    ("largest_price_fall", Q.largest_price_fall, Q.LARGEST_PRICE_FALL_SQL),
     ("symbol_mean_high_docs", Q.symbol_mean_high_docs, Q.SYMBOL_MEAN_HIGH_DOCS_SQL),
     ("mean_high_one_symbol", Q.mean_high_one_symbol, Q.MEAN_HIGH_ONE_SYMBOL_SQL),
     ("overall_mean_high", Q.overall_mean_high, Q.OVERALL_MEAN_HIGH_SQL),
@@ -174,3 +176,32 @@ def test_first_per_key_with_a_hugely_copied_key(spark):
     df = spark.createDataFrame(rows, "k string, a long, b long").repartition(9)
     got = sorted(rows_of_spark(records.first_per_key(df, ["k"], ["a", "b"])), key=str)
     assert got == sorted([("cold", 2, 9), ("hot", 0, 0), ("nul", None, 4)], key=str)
+
+
+def test_loading_again_adds_nothing_and_refused_lines_are_kept(spark, tmp_path):
+    line = "NYSE,{},2009-01-0{},1,2,0.5,{},100,1.5".format
+    first = [("a.csv", 1, line("AA", 1, 7)), ("a.csv", 2, line("AA", 2, 8)), ("a.csv", 3, "NYSE,AA"), ("a.csv", 4, line("AA", 2, 9))]
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.create(P.PRICE_TABLE, P.valid_prices(spark.createDataFrame(first, "file_name string, line_no long, line string")).select(*P.FIELDS).schema)
+
+    def load(rows):
+        stored = P.append_price_lines(catalog, spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+        outcomes = {(r["file_name"], r["line_no"]): r["outcome"] for r in stored.collect()}
+        return outcomes, sorted((r["stock_symbol"], r["date"].day, r["close"]) for r in catalog.open(P.PRICE_TABLE).collect())
+    outcomes, table = load(first)
+    assert outcomes == {("a.csv", 1): "added", ("a.csv", 2): "added", ("a.csv", 3): "invalid", ("a.csv", 4): "refused"}
+    assert table == [("AA", 1, 7.0), ("AA", 2, 8.0)]
+    assert load(first) == ({("a.csv", 1): "refused", ("a.csv", 2): "refused", ("a.csv", 3): "invalid", ("a.csv", 4): "refused"}, table)
+    assert load([("b.csv", 1, line("AA", 2, 5)), ("b.csv", 2, line("AA", 3, 4))])[1] == [*table, ("AA", 3, 4.0)]
+
+
+def test_a_stopped_load_can_be_repeated(spark, sf_tiny, tmp_path, monkeypatch):
+    def stopped(*_):
+        raise KeyboardInterrupt
+    for _ in range(2):
+        with monkeypatch.context() as patch:
+            patch.setattr(Catalog, "_publish", stopped)
+            with pytest.raises(KeyboardInterrupt):
+                P.load_price_files(spark, sf_tiny, str(tmp_path))
+        loaded = P.load_price_files(spark, sf_tiny, str(tmp_path)).count()
+    assert loaded == P.load_price_files(spark, sf_tiny).count() > 0

@@ -105,12 +105,27 @@ def test_rows_by_file_audits_a_table(spark, tmp_path):
     assert sum(r["rows"] for r in stats) == 300 and all(r["bytes"] > 0 for r in stats)
 
 
-def test_replace_table_switches_name(spark, tmp_path):
-    root = str(tmp_path / "named")
-    ST.replace_table(spark, spark.range(3).withColumnRenamed("id", "a"), root, "swap_me")
-    ST.replace_table(spark, spark.range(5).withColumnRenamed("id", "b"), root, "swap_me")
-    table = spark.table("swap_me")
-    assert table.columns == ["b"] and table.count() == 5
+def test_copies_keep_sorted_files(spark, tmp_path):
+    source, target = str(tmp_path / "from"), str(tmp_path / "to")
+    spark.range(4000).repartitionByRange(40, "id").sortWithinPartitions("id").write.parquet(f"{source}/t.parquet")
+
+    def ranges(folder):
+        rows = spark.read.parquet(f"{folder}/t.parquet").select("_metadata.file_path", "_metadata.row_index", "id").collect()
+        files = {}
+        for path, _, number in sorted(rows):
+            files.setdefault(path, []).append(number)
+        assert all(numbers == sorted(numbers) for numbers in files.values())
+        return sorted((numbers[0], numbers[-1]) for numbers in files.values())
+    ST.copy_table(spark, source, target, "t")
+    assert len(ranges(source)) == 40 and ranges(target) == ranges(source)
+
+
+def test_headed_files_name_their_fields(spark, tmp_path):
+    _write(tmp_path, "a.txt", ["id::name::year", '1::"Quoted, title::1999', "2::::"])
+    _write(tmp_path, "b.txt", ["id::name::year", "3:: spaced ::2001"])
+    rows = TX.scan_headed(spark, str(tmp_path), "::")
+    assert rows.columns == ["id", "name", "year"]
+    assert sorted(map(tuple, rows.collect())) == [("1", '"Quoted, title', "1999"), ("2", None, None), ("3", " spaced ", "2001")]
 
 
 def test_filter_lines_and_inverse(spark):
