@@ -54,7 +54,7 @@ def most_rated(ratings: DataFrame, movies: DataFrame, k: int = TOP_MOVIES) -> Da
 
     Count per movie (partial aggregation), keep rank <= k (a ``WindowGroupLimit``
     trims each task's candidates before the single ranking step), then attach title and
-    genres from the catalog with a size-checked broadcast.
+    genres from the catalog by a look-up join.
     """
     counts = summaries.count_by(ratings.select("movie_id"), ["movie_id"], "ratings")
     top = ranking.top_k_with_ties(counts, [F.col("ratings").desc()], k)
@@ -143,7 +143,7 @@ def mean_rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 def rating_by_gender_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Rating count and mean per movie and rater gender (trimmed, upper-cased; else 'U').
 
-    The rater table is joined by a size-checked look-up; above the bound it is a
+    The rater table is joined by a look-up; above Spark's size threshold it is a
     shuffled join whose skewed partitions adaptive execution splits.
     """
     ratings = _ratings(spark, folder, "user_id", "movie_id", "rating").where(F.col("rating").isNotNull())

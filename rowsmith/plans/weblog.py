@@ -3,7 +3,7 @@
 Table ``weblog`` (file_name, line_no, line): one row per shipped line.  Some files
 were shipped twice, so a (file_name, line_no) pair may repeat; repeats are exact
 copies and count once wherever lines are counted.  One crawler address sends about a
-tenth of all lines, so per-address orderings use the bucketed operators in
+tenth of all lines, so per-address orderings use the range and bucket operators in
 ``operators.ranking`` and ``operators.sessions`` instead of one window per address.
 
 A line is *valid* when it has a non-empty address (text before the first space) and
