@@ -63,3 +63,13 @@ def test_map_reduce_any_grouping_of_partials(spark):
     expected = sorted((k, sum(v for v in range(10000) if v % 7 == k), len(range(k, 10000, 7))) for k in range(7))
     assert got == expected
     assert counts.get() == {"input_rows": 10000, "emitted_pairs": 10000, "output_rows": 7}
+
+
+def test_map_reduce_with_decimals(spark):
+    df = spark.sql("SELECT id % 2 AS k, CAST(id AS decimal(10,2)) AS v FROM range(10)")
+
+    def add(pairs):
+        return pairs.groupby("k", as_index=False, sort=False)["v"].agg(lambda values: sum(values))
+
+    result, _ = custom.map_reduce(df, lambda frame: frame, add, ["k"], "k long, v decimal(10,2)")
+    assert sorted((k, float(v)) for k, v in rows_of_spark(result)) == [(0, 20.0), (1, 25.0)]
