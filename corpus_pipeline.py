@@ -47,11 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret; all documents stay."""
-    found = secret_scan.find_secrets(docs.select(*COLUMNS), secret_scan.train_pair_ratios(docs))
-    changed = F.size("secrets") > 0
-    clean = secret_scan.redact(found.withColumn("_changed", changed)).drop("secrets")
-    return clean.withColumn("n_chars", F.when(F.col("_changed"), F.length("text").cast("long")).otherwise(
-        F.col("n_chars"))).select(*COLUMNS)
+    clean = secret_scan.redact(docs.select(*COLUMNS, F.col("text").alias("_before")), secret_scan.train_pair_ratios(docs))
+    return clean.withColumn("n_chars", F.when(F.col("text") != F.col("_before"), F.length("text").cast("long"))
+                            .otherwise(F.col("n_chars"))).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
