@@ -19,7 +19,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,23 +32,28 @@ from rowsmith.sources.tables import read_table
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|svg|math|object|canvas|video|audio|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|iframe|textarea|svg|annotation-xml|annotation|object|canvas|video|audio|select|title)(?![\w:-]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>[^>\"']+|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
-_WORD_BREAK = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[A-Z])")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
+_UNSEEN = re.compile(r"""aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]*[a-z0-9]+|[A-Z]+")
 
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td "
     "tfoot th thead tr ul".split())
 _CONTAINERS = _BLOCKS - {"p", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "dt", "dd", "option"} | {"a", "button", "label"}
+_EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that end where the next one of their name begins.
+_REPEATED = frozenset("li option td th tr".split())
 _ZONE_OF_TAG = {"nav": "menu", "menu": "menu", "header": "header", "footer": "footer", "aside": "aside",
                 "form": "form", "button": "form", "label": "form", "fieldset": "form", "dialog": "notice",
                 "head": "header"}
-# Words of class, id and role values that name a zone.
+# Words that name a zone where a class or role begins or ends with them.
 _ZONE_OF_WORD = {word: zone for zone, words in {
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc tabs toolbar skip",
     "header": "masthead banner topbar",
@@ -56,9 +61,16 @@ _ZONE_OF_WORD = {word: zone for zone, words in {
     "aside": "sidebar aside widget widgets related recommended trending complementary share sharing social tags",
     "form": "form search signup login subscribe newsletter",
     "notice": "notice notices cookie cookies consent gdpr popup modal alert overlay paywall disclaimer",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion adsense banner-ad",
+    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion adsense adsbygoogle",
     "comments": "comment comments disqus respond reply replies discussion",
 }.items() for word in words.split()}
+# Words for boxes, which may follow the word that names a zone.
+_BOXES = frozenset("area bar block box container holder inner outer panel section slot unit wrap wrapper".split())
+# Whole ids that name a zone outside of articles; within them ids are targets of links.
+_ZONE_OF_ID = {"nav": "menu", "navbar": "menu", "navigation": "menu", "menu": "menu", "masthead": "header",
+               "footer": "footer", "sidebar": "aside", "comments": "comments", "disqus_thread": "comments"}
+# Zones that headings and elements within a line can be; a class may call other parts of running text a comment or a menu.
+_ZONES_IN_TEXT = ("advert", "notice", "aside", "footer")
 _MAIN = ("article", "main")
 
 # Invented layouts, each with the blocks that make up its main text.
@@ -79,6 +91,18 @@ LABELLED_PAGES = [
     ("<main><p>A short guide to tying knots that hold when wet and open when dry.</p></main><p>Site map and contact</p>"
      "<div hidden>Loading</div>",
      {"A short guide to tying knots that hold when wet and open when dry."}),
+    ("<body><div class=topbar>Call us</div><div class=breadcrumbs><a href=/>Home</a> <a href=/soup>Soups</a></div><div "
+     "class=recipe><h1>Leek soup</h1><p class=advert>Pans at half price</p><p>Wash the leeks well and cut them into thin "
+     "rings.</p><ul><li>Three leeks<li>One potato</ul><p>Simmer for twenty minutes, then blend until smooth.</p></div>"
+     "<div class=relatedPosts><p>Carrot soup</p><p>Onion tart</p></div><div class=comment-list><p>Lovely with cream, "
+     "thank you so much for this.</p></div><div class=site-footer>Kitchen notes, since last year</div>",
+     {"Leek soup", "Wash the leeks well and cut them into thin rings.", "Three leeks", "One potato",
+      "Simmer for twenty minutes, then blend until smooth."}),
+    ("<body><nav>Guide Reference</nav><main><h1>Install the tool</h1><p>Download the package and run the installer as an "
+     "ordinary user.</p><pre>run setup</pre><table><tr><td>Linux<td>yes<tr><td>Windows<td>no</table></main><div "
+     "class=cookie-notice><p>This site stores cookies to remember you.</p></div><div class=toc><a href=#a>Install</a></div>",
+     {"Install the tool", "Download the package and run the installer as an ordinary user.", "run setup", "Linux", "yes",
+      "Windows", "no"}),
 ]
 
 
@@ -104,7 +128,17 @@ def read_page(page: str) -> list[tuple[str, int, list[str], str]]:
     parts = [_Part("", 0)]
     open_tags = [("", "text", parts[0])]  # containers with the zone that holds around them
     marked: list[_Part] = []  # outermost main elements
+    open_names: Counter[str] = Counter()
     zone, in_main, outside = "text", 0, 0
+
+    def close_last() -> str:
+        nonlocal zone, in_main
+        name, zone, part = open_tags.pop()
+        part.end = len(steps)
+        open_names[name] -= 1
+        in_main -= name in _MAIN
+        return name
+
     for token in _TOKENS.finditer(page):
         text = token["text"]
         if text is not None:
@@ -123,49 +157,73 @@ def read_page(page: str) -> list[tuple[str, int, list[str], str]]:
         if token["tag"] is None:
             continue
         tag = token["tag"].lower()
+        if not token["close"] and (open_tags[-1][0] == "p" and tag in _BLOCKS
+                                   or open_tags[-1][0] == tag and tag in _REPEATED):
+            close_last()
         if tag in _BLOCKS:
             steps.append(("", 0, [], ""))
         elif tag == "br":
             steps.append((zone, 0, [" "], zone))
-        if tag in _CONTAINERS and not token["close"] and not token["attributes"].endswith("/"):
-            parts.append(_Part(tag, len(steps)))
-            open_tags.append((tag, zone, parts[-1]))
-            if tag in _MAIN:
-                if not in_main:
-                    marked.append(parts[-1])
-                in_main += 1
-            if zone == "text":
-                zone = _zone(tag, token["attributes"], in_main)
+        if not token["close"] and tag not in _EMPTY and not token["attributes"].endswith("/"):
+            inner = zone
+            if zone == "text" and (tag in _CONTAINERS or token["attributes"] and not open_names["pre"]):
+                inner = _zone(tag, token["attributes"], in_main)
+            # Other elements matter only where they are a zone, or stand in one of their own name.
+            if tag in _CONTAINERS or inner != zone or open_names[tag]:
+                part = _Part(tag, len(steps))
+                open_tags.append((tag, zone, part))
+                open_names[tag] += 1
+                if tag in _CONTAINERS:
+                    parts.append(part)
+                if tag in _MAIN:
+                    if not in_main:
+                        marked.append(part)
+                    in_main += 1
+                zone = inner
         steps.append((tag, 0, [], zone))
-        if token["close"] and tag in _CONTAINERS and any(name == tag for name, *_ in open_tags):
-            while True:
-                name, zone, part = open_tags.pop()
-                part.end = len(steps)
-                in_main -= name in _MAIN
-                if name == tag:
-                    break
+        if token["close"] and open_names[tag]:
+            while close_last() != tag:
+                pass
     # Comments and teasers are often marked as articles too; one with less text than stands outside is no main region.
     proven = any(part.words and (part.tag == "main" or part.words >= outside) for part in marked)
-    region = bytearray(len(steps))
-    for part in marked if proven else [max(parts, key=lambda part: part.close_words)]:
-        region[part.start:part.end] = b"\1" * len(region[part.start:part.end])
-    return [("text" if name == "beside" and not proven else name, n, text, within if inside else "")
-            for (name, n, text, within), inside in zip(steps, region)]
+    if proven:  # from the first part of the article to the last
+        told = [part for part in marked if part.words]
+        region = range(told[0].start, len(steps) if told[-1].end is None else told[-1].end)
+    else:
+        part = max(parts, key=lambda part: part.close_words)
+        region = range(part.start, len(steps) if part.end is None else part.end)
+    return [("text" if name == "beside" and not proven else name, n, text, within if k in region else "")
+            for k, (name, n, text, within) in enumerate(steps)]
 
 
 def _zone(tag: str, attributes: str, in_main: int) -> str:
     if tag in _ZONE_OF_TAG and not (tag == "header" and in_main):
         return _ZONE_OF_TAG[tag]
-    if attributes and tag not in (*_MAIN, "body", "html"):
-        if _HIDDEN.search(attributes):
-            return "notice"
-        for value in _NAMES.findall(attributes):
-            for word in _WORD_BREAK.split("".join(value).lower()):
-                if word in _ZONE_OF_WORD:
-                    return _ZONE_OF_WORD[word]
+    if not attributes or tag in (*_MAIN, "body", "html"):
+        return "text"
+    if _HIDDEN.search(_QUOTED.sub('""', attributes)) or _UNSEEN.search(attributes):
+        return "notice"
+    for kind, *values in _NAMES.findall(attributes):
+        value = "".join(values)
+        if kind.lower() == "id":
+            zones = [_ZONE_OF_ID.get(value.strip().lower(), "text")] if tag in _CONTAINERS and not in_main else []
+        else:
+            zones = [_named_zone(name) for name in value.split()]
+        for zone in zones:
+            if zone in _ZONES_IN_TEXT or zone != "text" and (tag in _CONTAINERS or tag == "p"):
+                return zone
     return "text"
 
 
+@lru_cache(maxsize=10_000)
+def _named_zone(name: str) -> str:
+    """The zone that a class or role names with its first word, or with its last one before words for boxes."""
+    words = [word.lower() for word in _WORD.findall(name)]
+    while len(words) > 1 and words[-1] in _BOXES:
+        words.pop()
+    return next((_ZONE_OF_WORD[word] for word in (*words[:1], *words[-1:]) if word in _ZONE_OF_WORD), "text")
+
+
 def _blocks(steps: list[tuple[str, int, list[str], str]], keep=lambda zone: True) -> list[str]:
     blocks: list[list[str]] = [[]]
     for name, _, text, _ in steps:
