@@ -10,7 +10,7 @@ pandas DataFrames.
   holding a third of all rows reaches its final group as a bounded number of partials.
 * ``map_reduce``     map, an associative reduce applied any number of times
   (over each input partition, then per key after the shuffle), and an optional
-  finalize.
+  finalize, all with access to shared values.
   Input, emitted and output counts are observed metrics of the same run.
 """
 
@@ -21,7 +21,8 @@ import os
 import shutil
 import sys
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -78,30 +79,52 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
     return df.mapInPandas(run, schema)
 
 
-def _fold(combine: Callable[[pd.DataFrame], pd.DataFrame], base_rows: int = REDUCE_BUFFER_ROWS):
-    """A partition function that folds all batches of a partition with ``combine``.
+def _fold(combine: Callable[[pd.DataFrame], pd.DataFrame], buffer_rows: int = REDUCE_BUFFER_ROWS):
+    """A partition function that folds the batches of a partition with ``combine``.
 
-    Batches are buffered and combined together with the running result once the
-    buffer holds ``base_rows`` rows or twice the running result, so the work stays
-    linear in the input and memory holds one combined result plus one buffer.
+    Rows are buffered and combined with the running result once there are ``buffer_rows``
+    of them.  A running result of more than half the buffer has many keys and shrinks no
+    further, so it is handed on and a new one begun: memory stays at about one buffer,
+    however many keys a partition holds.
     """
     def run(batches):
-        acc: pd.DataFrame | None = None
-        pending: list[pd.DataFrame] = []
+        held: list[pd.DataFrame] = []
         size = 0
         for pdf in batches:
-            pending.append(pdf)
+            held.append(pdf)
             size += len(pdf)
-            limit = max(base_rows, 2 * (len(acc) if acc is not None else 0))
-            if size >= limit:
-                parts = ([acc] if acc is not None else []) + pending
-                acc = combine(pd.concat(parts, ignore_index=True))
-                pending, size = [], 0
-        if pending:
-            parts = ([acc] if acc is not None else []) + pending
-            acc = combine(pd.concat(parts, ignore_index=True))
-        if acc is not None and len(acc):
-            yield acc.reset_index(drop=True)
+            if size >= buffer_rows:
+                merged = combine(pd.concat(held, ignore_index=True)).reset_index(drop=True)
+                held, size = [merged], len(merged)
+                if size > buffer_rows // 2:
+                    yield merged
+                    held, size = [], 0
+        if size:
+            yield combine(pd.concat(held, ignore_index=True)).reset_index(drop=True)
+    return run
+
+
+def _fold_sorted(combine: Callable[[pd.DataFrame], pd.DataFrame], keys: Sequence[str]):
+    """A partition function for rows sorted by ``keys`` that folds every key completely.
+
+    All keys of a batch but the last are finished and handed on; the last one's partial
+    result waits for the next batch.  Memory holds one batch and one key's partial result.
+    """
+    def run(batches):
+        waiting: pd.DataFrame | None = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            last = pdf[list(keys)].iloc[-1]
+            merged = combine(pdf if waiting is None else pd.concat([waiting, pdf], ignore_index=True))
+            open_key = pd.Series(True, index=merged.index)
+            for key in keys:
+                open_key &= merged[key].isna() if pd.isna(last[key]) else merged[key] == last[key]
+            if not open_key.all():
+                yield merged[~open_key].reset_index(drop=True)
+            waiting = merged[open_key].reset_index(drop=True)
+        if waiting is not None and len(waiting):
+            yield waiting
     return run
 
 
@@ -126,8 +149,9 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame
     if combine is not None:
         local = df.mapInPandas(_fold(combine), df.schema)
         bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-        spread_out = local.withColumn("_bucket", bucket).repartition(parts, *keys, "_bucket").drop("_bucket")
-        source = spread_out.mapInPandas(_fold(combine), df.schema)
+        spread_out = local.withColumn("_bucket", bucket).repartition(parts, *keys, "_bucket")
+        ordered = spread_out.sortWithinPartitions(*keys).drop("_bucket")
+        source = ordered.mapInPandas(_fold_sorted(combine, keys), df.schema)
     return source.repartition(parts, *keys).groupBy(*keys).applyInPandas(fn, schema)
 
 
@@ -153,66 +177,63 @@ class MapReduceCounts:
         return counts
 
 
-def map_reduce(df: DataFrame, map_fn: Callable[[pd.DataFrame], pd.DataFrame],
-               reduce_fn: Callable[[pd.DataFrame], pd.DataFrame], keys: Sequence[str], pair_schema: str,
-               finalize: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-               out_schema: str | None = None) -> tuple[DataFrame, MapReduceCounts]:
+def map_reduce(df: DataFrame, map_fn: Callable[..., pd.DataFrame], reduce_fn: Callable[..., pd.DataFrame],
+               keys: Sequence[str], pair_schema: str, finalize: Callable[..., pd.DataFrame] | None = None,
+               out_schema: str | None = None,
+               scope: Mapping[str, object] | None = None) -> tuple[DataFrame, MapReduceCounts]:
     """Run map, reduce and finalize written as pandas functions.
 
     ``map_fn`` turns a batch of input rows into (key..., value...) pairs with
     ``pair_schema``.  ``reduce_fn`` takes pairs of many keys and returns one row per
     key with the same columns; it must be associative and commutative, because it is
     applied to the pairs of each input partition, then again to the partials of each
-    key after a hash shuffle on the keys (a lone value may never see it).
-    ``finalize`` maps the reduced rows to ``out_schema``.
+    key after a hash shuffle on the keys.  ``finalize`` maps finished keys to
+    ``out_schema``; it is called with some keys at a time.  Keys may be null if
+    ``reduce_fn`` keeps them.
+
+    ``scope`` holds shared values, such as totals or settings.  If it is given, all three
+    functions get it as a second argument, a read-only mapping.  It is sent once to each
+    executor, so it must be small; what grows with the data belongs in a join.
+
+    A task holds one buffer of pairs before the shuffle, and one batch and one key after it.
     """
     ship_package(df)
     ship_functions(map_fn, reduce_fn, finalize)
     counts = MapReduceCounts()
     pair_cols = T.StructType.fromDDL(pair_schema).names
-    observed = df.observe(counts.input, F.count(F.lit(1)).alias("rows"))
+    shared = None if scope is None else df.sparkSession.sparkContext.broadcast(dict(scope))
+
+    def call(fn: Callable[..., pd.DataFrame], frame: pd.DataFrame) -> pd.DataFrame:
+        return fn(frame) if shared is None else fn(frame, MappingProxyType(shared.value))
+
+    def reduce_pairs(pairs: pd.DataFrame) -> pd.DataFrame:
+        return call(reduce_fn, pairs)[pair_cols]
 
     def map_and_combine(batches):
         emitted = 0
-        acc: pd.DataFrame | None = None
-        pending: list[pd.DataFrame] = []
-        size = 0
-        for pdf in batches:
-            pairs = map_fn(pdf)
-            emitted += len(pairs)
-            if len(pairs):
-                pending.append(pairs[pair_cols])
-                size += len(pairs)
-            if size >= max(REDUCE_BUFFER_ROWS, 2 * (len(acc) if acc is not None else 0)):
-                acc = reduce_fn(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))
-                acc, pending, size = acc[pair_cols], [], 0
-        if pending:
-            acc = reduce_fn(pd.concat(([] if acc is None else [acc]) + pending, ignore_index=True))[pair_cols]
-        if acc is None or len(acc) == 0:
-            return
-        acc = acc.reset_index(drop=True)
-        marks = [0] * len(acc)
-        marks[0] = emitted
-        yield acc.assign(_emitted=pd.Series(marks, dtype="int64"))
 
-    partials = observed.mapInPandas(map_and_combine, f"{pair_schema}, _emitted long")
-    partials = partials.observe(counts.emitted, F.sum("_emitted").alias("pairs")).drop("_emitted")
+        def pairs_of_batches():
+            nonlocal emitted
+            for pdf in batches:
+                pairs = call(map_fn, pdf)[pair_cols]
+                emitted += len(pairs)
+                yield pairs
 
-    def final_reduce(batches):
-        held: list[pd.DataFrame] = []
-        size = 0
-        for pdf in batches:
-            held.append(pdf)
-            size += len(pdf)
-            if size > REDUCE_BUFFER_ROWS:
-                merged = reduce_fn(pd.concat(held, ignore_index=True))[pair_cols]
-                held, size = [merged], len(merged)
-        if not held:
-            return
-        reduced = reduce_fn(pd.concat(held, ignore_index=True))[pair_cols].reset_index(drop=True)
-        yield finalize(reduced) if finalize is not None else reduced
+        for partial in _fold(reduce_pairs)(pairs_of_batches()):
+            marks = [0] * len(partial)
+            if marks:
+                marks[0], emitted = emitted, 0
+            yield partial.assign(_emitted=pd.Series(marks, dtype="int64"))
+
+    def finish(batches):
+        for reduced in _fold_sorted(reduce_pairs, keys)(batches):
+            yield reduced if finalize is None else call(finalize, reduced)
 
+    observed = df.observe(counts.input, F.count(F.lit(1)).alias("rows"))
+    partials = observed.mapInPandas(map_and_combine, f"{pair_schema}, _emitted long")
+    partials = partials.observe(counts.emitted, F.sum("_emitted").alias("pairs")).drop("_emitted")
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    result = partials.repartition(parts, *keys).mapInPandas(final_reduce, out_schema or pair_schema)
+    by_key = partials.repartition(parts, *keys).sortWithinPartitions(*keys)
+    result = by_key.mapInPandas(finish, out_schema or pair_schema)
     result = result.observe(counts.output, F.count(F.lit(1)).alias("rows"))
     return result, counts

@@ -3,12 +3,13 @@
 A session of a key is a maximal run of its events, in time order, in which no two
 consecutive events are more than ``gap`` seconds apart.
 
-Events are first cut into (key, time bucket) pieces.  Inside a piece a window finds
+Events are first counted per key and second, then cut into (key, time bucket) pieces, so
+an hour holds at most 3,600 rows however busy its key is.  Inside a piece a window finds
 the local runs ("fragments").  Fragments are few: a key has at most one fragment per
 bucket plus one per session, and sessions of a key are at most (time span / gap) + 1.
 A second window over the fragments of each key joins a bucket's first fragment to
 the previous fragment when the gap between them is small enough, and numbers the
-sessions.  No task ever holds more than one bucket of one key's raw events.
+sessions.
 """
 
 from __future__ import annotations
@@ -26,14 +27,15 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], seconds: str, gap: int,
     ``seconds`` is an epoch-seconds column; a gap of exactly ``gap`` continues a session.
     """
     t = F.col(seconds)
-    bucketed = events.select(*keys, t.alias("_t"), F.floor(t / bucket_seconds).alias("_b"))
+    per_second = events.select(*keys, t.alias("_t")).groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = per_second.withColumn("_b", F.floor(F.col("_t") / bucket_seconds))
     inside = Window.partitionBy(*keys, "_b").orderBy("_t")
     prev = F.lag("_t").over(inside)
     opens = (prev.isNull() | (F.col("_t") - prev > gap)).cast("int")
     flagged = bucketed.withColumn("_open", opens)
     numbered = flagged.withColumn("_frag", F.sum("_open").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     fragments = numbered.groupBy(*keys, "_b", "_frag").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_hits"))
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.sum("_n").alias("_hits"))
     across = Window.partitionBy(*keys).orderBy("_b", "_frag")
     prev_end = F.lag("_end").over(across)
     is_new = (prev_end.isNull() | (F.col("_start") - prev_end > gap)).cast("long")

@@ -266,6 +266,38 @@ def custom_mean_rating_map_reduce(spark: SparkSession, folder: str) -> DataFrame
     return stored
 
 
+def shrunk_mean_finalize(reduced, scope):
+    """Finalize: the movie's mean, drawn towards the mean of all ratings by ``scope["weight"]`` ratings of it."""
+    import pandas as pd
+
+    total, n = reduced["sum"].astype("float64"), reduced["n"].astype("float64")
+    return pd.DataFrame({"movie_id": reduced["movie_id"].astype("int64"),
+                         "n": reduced["n"].astype("int64"),
+                         "mean_rating": total / n,
+                         "overall_mean": pd.Series(scope["overall_mean"], index=reduced.index, dtype="float64"),
+                         "shrunk_mean": (total + scope["weight"] * scope["overall_mean"]) / (n + scope["weight"])})
+
+
+def shrunk_mean_ratings(spark: SparkSession, folder: str, weight: int = 10) -> DataFrame:
+    """Mean rating per movie beside the overall mean, and a mean that few ratings can't carry far.
+
+    Each movie counts as if it had ``weight`` more ratings, all equal to the overall mean,
+    so a movie with one top rating doesn't lead the list.  The overall mean and the weight
+    are shared values of a map, reduce and finalize job.  Null ratings don't count; movies
+    without any rating give no row.
+    """
+    ratings = _ratings(spark, folder, "movie_id", "rating")
+    overall = ratings.agg(F.sum("rating").alias("total"), F.count("rating").alias("n")).first()
+    scope = {"overall_mean": float(overall["total"] or 0) / max(overall["n"], 1), "weight": weight}
+    result, counts = custom.map_reduce(
+        ratings, lambda rows, _: mean_rating_map(rows), lambda pairs, _: mean_rating_reduce(pairs),
+        keys=["movie_id"], pair_schema="movie_id long, sum long, n long", finalize=shrunk_mean_finalize,
+        out_schema="movie_id long, n long, mean_rating double, overall_mean double, shrunk_mean double", scope=scope)
+    stored = store_and_read(spark, result, fresh_dir(spark, "shrunk_mean_ratings"))
+    counts.log("shrunk_mean_ratings")
+    return stored
+
+
 # Expected results in DuckDB SQL over views named after the tables; tests compare
 # each job with its statement.
 
@@ -366,6 +398,13 @@ SELECT movie_id, count(rating) AS n, CAST(sum(rating) AS DOUBLE) / CAST(count(ra
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
 """
 
+SHRUNK_MEAN_SQL = """
+WITH overall AS (SELECT CAST(sum(rating) AS DOUBLE) / count(rating) AS m FROM ratings)
+SELECT movie_id, count(rating) AS n, CAST(sum(rating) AS DOUBLE) / count(rating) AS mean_rating,
+       any_value(m) AS overall_mean, (CAST(sum(rating) AS DOUBLE) + 10 * any_value(m)) / (count(rating) + 10) AS shrunk_mean
+FROM ratings, overall WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
 
 def import_movie_lines(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Load 'movie_id::title::genres' text records as a text-valued collection.

@@ -73,3 +73,51 @@ def test_map_reduce_with_decimals(spark):
 
     result, _ = custom.map_reduce(df, lambda frame: frame, add, ["k"], "k long, v decimal(10,2)")
     assert sorted((k, float(v)) for k, v in rows_of_spark(result)) == [(0, 20.0), (1, 25.0)]
+
+
+def test_map_reduce_with_shared_values_and_null_keys(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 5), (None, 6), ("b", 9)], "k string, v long").repartition(3)
+
+    def scaled(rows, scope):
+        return rows.assign(v=rows["v"] * scope["factor"])
+
+    def add(pairs, scope):
+        return pairs.groupby("k", as_index=False, sort=False, dropna=False)["v"].sum()
+
+    def shifted(reduced, scope):
+        return reduced.assign(v=reduced["v"] + scope["shift"])
+
+    result, counts = custom.map_reduce(df, scaled, add, ["k"], "k string, v long", shifted,
+                                       scope={"factor": 10, "shift": 1})
+    assert sorted(rows_of_spark(result), key=str) == [("a", 31), ("b", 91), (None, 111)]
+    assert counts.get() == {"input_rows": 5, "emitted_pairs": 5, "output_rows": 3}
+
+
+def sum_per_key(frame: pd.DataFrame) -> pd.DataFrame:
+    return frame.groupby("k", as_index=False, sort=False, dropna=False)["v"].sum()
+
+
+def test_folding_many_keys_holds_one_buffer():
+    batches = [pd.DataFrame({"k": range(i * 50, i * 50 + 100), "v": 1}) for i in range(40)]
+    largest = 0
+
+    def watched(frame):
+        nonlocal largest
+        largest = max(largest, len(frame))
+        return sum_per_key(frame)
+
+    parts = list(custom._fold(watched, buffer_rows=300)(iter(batches)))
+    assert len(parts) > 1 and largest <= 400
+    whole = sum_per_key(pd.concat(batches))
+    assert sum_per_key(pd.concat(parts)).sort_values("k").to_numpy().tolist() == whole.sort_values("k").to_numpy().tolist()
+
+
+def test_folding_sorted_rows_finishes_each_key_once():
+    keys = [None] * 7 + ["a"] * 25 + ["b"] + ["c"] * 3 + ["d"] * 14
+    frame = pd.DataFrame({"k": keys, "v": range(len(keys))})
+    for rows in (1, 4, 10, 100):
+        batches = (frame[i:i + rows] for i in range(0, len(frame), rows))
+        parts = list(custom._fold_sorted(sum_per_key, ["k"])(batches))
+        out = pd.concat(parts, ignore_index=True)
+        assert out["k"].isna().sum() == 1 and out["k"].dropna().tolist() == ["a", "b", "c", "d"]
+        assert out["v"].tolist() == sum_per_key(frame)["v"].tolist()

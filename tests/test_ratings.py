@@ -27,6 +27,7 @@ CASES = [
     ("replace_result_table", R.replace_result_table, R.RATINGS_PER_MOVIE_SQL),
     ("title_words", R.title_words, R.TITLE_WORDS_SQL),
     ("custom_mean_rating_map_reduce", R.custom_mean_rating_map_reduce, R.MEAN_RATING_SQL),
+    ("shrunk_mean_ratings", R.shrunk_mean_ratings, R.SHRUNK_MEAN_SQL),
 ]
 
 
