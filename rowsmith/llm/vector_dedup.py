@@ -50,9 +50,11 @@ class CoverTree:
         while radius > smallest and len(self.centers[-1]) < len(rows):
             radius /= 2
             owner = np.full(len(rows), -1, dtype=np.int64)
-            centers = []
+            alone = (apart <= radius).sum(axis=1) <= 1
+            centers = np.flatnonzero(alone).tolist()
+            owner[centers] = np.arange(len(centers))
             # Centers of the level above come first, so that levels are nested.
-            for row in np.concatenate((self.centers[-1], np.arange(len(rows)))):
+            for row in np.concatenate((self.centers[-1], np.flatnonzero(~alone))):
                 if owner[row] < 0:
                     near = (owner < 0) & (apart[row] <= radius) & (parents == parents[row])
                     near[row] = True
@@ -107,6 +109,8 @@ def pairs_within(a: np.ndarray, b: np.ndarray, least_cosine: float) -> tuple[np.
         apart = _distances(a[one.centers[i]], b[two.centers[j]])[left, right]
         near = apart <= limit + one.covers[i][left] + two.covers[j][right]
         left, right = left[near], right[near]
+        if not len(left):
+            return left, right
     return _expand(left, right, one.members, two.members)
 
 

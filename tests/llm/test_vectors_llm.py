@@ -46,6 +46,15 @@ def test_vector_duplicates_equal_all_pairs(spark):
             assert r["kept"] == (r["component_id"] == key)
 
 
+def test_blocks_without_any_near_pair_have_no_links(spark):
+    rng = np.random.default_rng(5)
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in rng.standard_normal((2, 200, 64)))
+    assert [len(found) for found in vector_dedup.pairs_within(a, b, 0.98)] == [0, 0]
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(a)], SCHEMA)
+    found = vector_dedup.near_duplicate_vectors(table, block_rows=40).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 0, i, True) for i in range(200)]
+
+
 def test_neighbours_are_exact_when_all_are_candidates(spark):
     table = some_vectors(spark).drop("label")
     rows = usable_rows(table)
