@@ -36,7 +36,8 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """
     ratings = read_table(spark, folder, "ratings", ["user_id", "movie_id"])
     titles = read_table(spark, folder, "movies", ["movie_id", "title"])
-    best = overlaps.most_similar(overlaps.common_members(ratings, "user_id", "movie_id", LEAST_COMMON), PARTNERS)
+    pairs = overlaps.common_members(ratings, "user_id", "movie_id", LEAST_COMMON, PARTNERS, overlaps.by_similarity)
+    best = overlaps.most_similar(pairs, PARTNERS)
     named = best.join(titles.select(F.col("movie_id").alias("other"), F.col("title").alias("other_title")), "other", "left")
     return named.select(F.col("item").alias("movie_id"), F.col("rank").cast("int").alias("rank"),
                         F.col("other").alias("other_id"), "other_title", "common", "similarity")

@@ -72,6 +72,16 @@ def test_common_members_with_busy_members(spark):
         assert len(found) == len({row[:2] for row in found})
 
 
+def test_best_partners_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_ITEMS", 9)
+    draw = random.Random(6)
+    rows = spark.createDataFrame([(draw.randint(0, 90), int(draw.random() ** 2 * 60)) for _ in range(1500)], "who long, what long")
+    pairs = overlaps.common_members(rows, "who", "what", 2)
+    fewer = overlaps.common_members(rows, "who", "what", 2, 3, overlaps.by_similarity)
+    assert fewer.count() < pairs.count()
+    assert set(rows_of_spark(overlaps.most_similar(fewer, 3))) == set(rows_of_spark(overlaps.most_similar(pairs, 3)))
+
+
 def test_similar_movies_equal_a_count_of_all_pairs(spark, sf_small, duck):
     check_against_sql(recommendations.similar_movies(spark, sf_small), duck, recommendations.SIMILAR_MOVIES_SQL)
 
