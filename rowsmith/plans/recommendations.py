@@ -68,7 +68,7 @@ def learn_taste(catalog: Catalog, ratings: DataFrame, movies: DataFrame) -> None
         "movie_id", (F.coalesce("n", F.lit(0)) / total).alias("share"))
     catalog.replace("popularity", ranking.range_positions(
         shares, [], [F.col("share").desc(), F.col("movie_id")], fresh_dir(catalog.spark, "popular_movies"), "place"))
-    pairs = overlaps.common_members(ratings, "user_id", "movie_id", 2)
+    pairs = overlaps.common_members(ratings, "user_id", "movie_id", 2, FOLLOWERS, overlaps.by_common)
     both = pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("movie_id"), F.col("b").alias("follower"), "common", F.col("members_a").alias("raters")),
         F.struct(F.col("b").alias("movie_id"), F.col("a").alias("follower"), "common", F.col("members_b").alias("raters")))))
@@ -83,15 +83,22 @@ def recommend(catalog: Catalog, rated: DataFrame, k: int = RECOMMENDED) -> DataF
     plus its weights as a follower of what the user rated.  Candidates are all those
     followers, and as many of the most-rated movies as surely hold ``k`` unseen ones.
     """
-    followed = rated.join(catalog.open("followers"), "movie_id").groupBy("user_id", F.col("follower").alias("movie_id")).agg(
-        F.sum("weight").alias("weight"))
     popular = catalog.open("popularity")
+    shares = popular.select(F.col("movie_id").alias("follower"), "share").distinct()
+    entry = F.struct(F.col("follower").alias("movie_id"), "weight", "share")
+    lists = catalog.open("followers").join(shares, "follower").groupBy("movie_id").agg(F.collect_list(entry).alias("entries"))
+    # A merge join puts equal lists side by side, where they compress well on their way to the users.
+    followed = rated.join(lists.hint("merge"), "movie_id").select("user_id", "entries")
     reach = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).select(
         "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") + k)).alias("place"))
-    known = reach.join(popular.select("place", "movie_id"), "place").select("user_id", "movie_id", F.lit(0.0).alias("weight"))
-    candidates = followed.unionByName(known).groupBy("user_id", "movie_id").agg(F.sum("weight").alias("weight"))
-    scored = candidates.join(rated, ["user_id", "movie_id"], "left_anti").join(popular, "movie_id").select(
-        "user_id", "movie_id", (F.col("weight") + F.col("share")).alias("score"))
+    known = reach.join(popular, "place").select("user_id", F.array(F.struct("movie_id", F.lit(0.0).alias("weight"), "share")).alias("entries"))
+    # Rated movies have no weight, which leaves them out below.
+    nothing = F.lit(None).cast("double")
+    seen = rated.select("user_id", F.array(F.struct("movie_id", nothing.alias("weight"), nothing.alias("share"))).alias("entries"))
+    candidates = followed.unionByName(known).unionByName(seen).repartition("user_id").select("user_id", F.inline("entries"))
+    scored = candidates.groupBy("user_id", "movie_id").agg(
+        F.sum("weight").alias("weight"), F.max("share").alias("share"), F.bool_or(F.col("weight").isNull()).alias("seen")).where(
+        ~F.col("seen")).select("user_id", "movie_id", (F.col("weight") + F.col("share")).alias("score"))
     return ranking.top_k_with_ties(scored, [F.col("score").desc(), F.col("movie_id")], k, ["user_id"])
 
 
