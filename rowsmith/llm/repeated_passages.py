@@ -9,8 +9,10 @@ for each one, so suffixes are thinned out first, without losing a match:
    behind an anchor (its core) is part of every string assigned to it.  Starts whose core
    stands nowhere else can't match and are done.
 2. For the others, one suffix per anchor is sorted: from its first start to the end of its
-   last string.  Every task sorts its own suffixes into runs and stores them front-coded,
-   as the length shared with the suffix before and the rest.  Runs are dealt out by their
+   last string.  Only the stretches of text that hold such suffixes are kept for this, so
+   the texts themselves have stopped moving when the suffixes, several times as long, do.
+   Every task sorts its own suffixes into runs and sends them front-coded, as the length
+   shared with the suffix before and the rest.  Runs are dealt out by their
    first 200 bytes and merged by a tournament of losers that remembers how much a suffix
    shares with the last winner, so bytes known to be equal are never compared again.  A suffix
    that is contained in its neighbour repeats as a whole.
@@ -32,7 +34,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,12 +211,28 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
         best = climb(run)
 
 
+_STRETCH = "row long, start long, body binary, anchors array<long>"
 _RUN = "part long, marks binary, shared binary, lengths binary, rests binary"
 _MERGED = "row long, first long, last long, core long, whole boolean, body binary"
 
 
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut the stretches that hold the anchors' strings out of rows (row, packed body, anchors)."""
+    for batch in batches:
+        rows = []
+        for row, packed, anchors in zip(batch["row"], batch["packed"], batch["anchors"]):
+            body = zlib.decompress(packed)
+            anchors = anchors.reshape(-1, 3)
+            anchors = anchors[np.argsort(anchors[:, 0])]
+            ends = np.maximum.accumulate(anchors[:, 1]) + LENGTH
+            for own in np.split(anchors, np.flatnonzero(anchors[1:, 0] > ends[:-1]) + 1):
+                start = own[0, 0]
+                rows.append((row, start, body[start:own[:, 1].max() + LENGTH], own.ravel()))
+        yield pd.DataFrame(rows, columns=["row", "start", "body", "anchors"])
+
+
 def _sorted_runs(parts: int):
-    """Turn rows (row, packed body, anchors) into front-coded runs, one per group of texts and part.
+    """Turn stretches (row, start, body, anchors) into front-coded runs, one per group of texts and part.
 
     ``marks`` holds row, first, last, core and the number of copies of each suffix.  Copies
     beyond the first are known to repeat and go along with an empty run, to any part.
@@ -241,10 +259,9 @@ def _sorted_runs(parts: int):
     def runs(batches):
         held, size = [], 0
         for batch in batches:
-            for row, packed, anchors in zip(batch["row"], batch["packed"], batch["anchors"]):
-                body = zlib.decompress(packed)
+            for row, start, body, anchors in zip(batch["row"], batch["start"], batch["body"], batch["anchors"]):
                 for first, last, core in anchors.reshape(-1, 3).tolist():
-                    held.append((body[first:last + LENGTH], row, first, last, core))
+                    held.append((body[first - start:last - start + LENGTH], row, first, last, core))
                     size += len(held[-1][0])
                     if size >= RUN_BYTES:
                         yield from run(held)
@@ -280,21 +297,27 @@ def _merge_part(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([known, merged]) if len(known) else merged
 
 
+def _repeated(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows whose key stands in other rows too; they move once, for the count and the choice."""
+    return rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*key))).where("n > 1").drop("n")
+
+
 def repeated_starts(bodies: DataFrame) -> DataFrame:
     """Where repeated strings of ``LENGTH`` bytes start in a stored table (row, body), read several times.
 
     Returns row, first and last: every place from first to last starts such a string.
     """
     ship_package(bodies)
-    anchors = _Stored(bodies.mapInPandas(_anchors_of_rows, "row long, first long, last long, core long"), "anchors")
-    shared = anchors.rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    found = _Stored(anchors.rows.join(shared, "core", "left_semi").groupBy("row").agg(
+    anchors = bodies.mapInPandas(_anchors_of_rows, "row long, first long, last long, core long")
+    found = _Stored(_repeated(anchors, "core").groupBy("row").agg(
         F.flatten(F.collect_list(F.array("first", "last", "core"))).alias("anchors")), "candidates")
-    anchors.remove()
+    stretches = _Stored(bodies.select("row", _deflate("body").alias("packed")).join(found.rows, "row").mapInPandas(
+        _stretches, _STRETCH), "stretches")
+    found.remove()
     parts = (bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // MERGED_BYTES + 1
-    runs = bodies.select("row", _deflate("body").alias("packed")).join(found.rows, "row").mapInPandas(_sorted_runs(parts), _RUN)
+    runs = stretches.rows.mapInPandas(_sorted_runs(parts), _RUN)
     merged = _Stored(runs.groupBy("part").applyInPandas(_merge_part, _MERGED), "suffixes").rows
-    found.remove()
+    stretches.remove()
 
     # The ends of passages: single strings of suffixes that don't repeat as a whole.
     open_ends = merged.where("not whole")
@@ -303,8 +326,7 @@ def repeated_starts(bodies: DataFrame) -> DataFrame:
     single = open_ends.unionByName(witnesses.select(open_ends.columns)).select(
         "*", F.explode(F.sequence(F.lit(0), (F.col("last") - F.col("first")).cast("int"))).alias("i")).select(
         "core", F.xxhash64(string).alias("digest"), "row", (F.col("first") + F.col("i")).alias("first"), "whole")
-    twice = single.groupBy("core", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ends = single.where("not whole").join(twice, ["core", "digest"], "left_semi")
+    ends = _Stored(_repeated(single, "core", "digest").where("not whole").select("row", "first"), "ends").rows
     return merged.where("whole").select("row", "first", "last").unionByName(
         ends.select("row", "first", F.col("first").alias("last")))
 

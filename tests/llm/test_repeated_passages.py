@@ -81,3 +81,22 @@ def test_document_passages_over_a_folder(spark, sf_tiny):
     expected = {(key, len(text), n, spans, hashlib.sha256(kept).hexdigest())
                 for (key, text), (kept, n, spans) in zip(texts.items(), plain_removal(list(texts.values())))}
     assert set(map(tuple, found.collect())) == expected
+
+
+def test_each_text_and_suffix_moves_in_a_step_of_its_own(spark, monkeypatch, capsys):
+    """Shuffled data stays on disk until its step ends, so steps must not shuffle more than they need."""
+    moves = {}
+
+    class Explained(repeated_passages._Stored):
+        def __init__(self, df, name):
+            capsys.readouterr()
+            df.explain()
+            moves[name] = capsys.readouterr().out.count("Exchange")
+            super().__init__(df, name)
+
+    monkeypatch.setattr(repeated_passages, "_Stored", Explained)
+    passage = "".join(random.Random(5).choices("abcdé \n", k=500))
+    documents = spark.createDataFrame([(i, 0, f"{i} {passage} {i}") for i in range(5)], "doc_id long, row int, text string")
+    assert {n for _, n, _ in removed(documents).values()} == {len(f" {passage} ".encode())}
+    assert moves["candidates"] == 2  # anchors by core, then by text
+    assert moves["suffixes"] == 1  # runs by part, after the texts came to rest
